@@ -169,6 +169,51 @@ def sgd_scan(moments: DataFrame, dim: int, step: float = settings.STEP_SIZE,
     return seeded.groupBy("chunk").applyInPandas(_replay_chunk(dim, step), out_schema)
 
 
+def sgd_scan_exact(moments: DataFrame, dim: int, step: float = settings.STEP_SIZE,
+                   w0: list[float] | None = None, n0: int = 0, max_restarts: int = 64) -> DataFrame:
+    """``sgd_scan`` whose first non-finite batch is exact even when the weights overflow.
+
+    A chunk summary multiplies many steps together and can overflow a little
+    before the weights themselves do, which would start the next chunk from
+    non-finite weights. When weights turn non-finite, the scan is therefore
+    rerun from the last finite weights, so the batch where they overflow is
+    always reached by stepping from an exact state. Converging models never
+    rerun; a diverging one reruns once or a few times.
+    """
+    pieces = []
+    start_w, start_n, after = w0, n0, None
+    for _ in range(max_restarts):
+        part = moments if after is None else moments.where(F.col("batch_id") > F.lit(after))
+        scan = sgd_scan(part, dim, step, start_w, start_n).persist()
+        bad = first_non_finite(scan)
+        if bad is None:
+            pieces.append(scan)
+            break
+        last = scan.where((F.col("batch_id") < F.lit(bad)) & F.col("finite")) \
+            .agg(F.max_by(F.struct("batch_id", "w", "n_cum"), F.col("batch_id")).alias("s")).first()["s"]
+        first_row = part.agg(F.min("batch_id")).first()[0]
+        confirmed = last is None or _batch_chunk_start(part, bad) <= first_row
+        if confirmed:
+            pieces.append(scan)
+            break
+        pieces.append(scan.where(F.col("batch_id") <= F.lit(last["batch_id"])))
+        start_w, start_n, after = list(last["w"]), int(last["n_cum"]), last["batch_id"]
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out
+
+
+def _batch_chunk_start(part: DataFrame, batch: int) -> int:
+    """The first batch_id of the scan chunk that holds ``batch`` (same chunking as ``sgd_scan``)."""
+    spark = part.sparkSession
+    lo, hi = part.agg(F.min("batch_id"), F.max("batch_id")).first()
+    span = hi - lo + 1
+    target_chunks = max(spark.sparkContext.defaultParallelism * 4, math.ceil(span / MAX_GROUP_ROWS))
+    width = max(1, math.ceil(span / target_chunks))
+    return lo + ((batch - lo) // width) * width
+
+
 def first_non_finite(scan: DataFrame) -> int | None:
     """The smallest training batch_id whose weights are not all finite, or None (one aggregate row)."""
     return scan.agg(F.min(F.when(~F.col("finite") & (F.col("n") > 0), F.col("batch_id")))).first()[0]

@@ -87,7 +87,7 @@ def online_scan(split: DataFrame, scaler: list[tuple[float, float]] | None = Non
     intercept = scaler is not None
     design = online.design_columns(F.col("features"), dim, scaler, intercept)
     moments = online.batch_moments(split, design, F.col("is_train"))
-    return online.sgd_scan(moments, len(design), settings.STEP_SIZE, w0, n0)
+    return online.sgd_scan_exact(moments, len(design), settings.STEP_SIZE, w0, n0)
 
 
 def _raw_scan(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int | None]:
