@@ -25,7 +25,7 @@ from delayflow.functions.features import dot, squared_error
 from delayflow.functions.split import is_train, point_split_key
 from delayflow.operators import decode, online
 from delayflow.sources import tables
-from delayflow.streaming.sinks import read_table, replace_batches
+from delayflow.streaming.sinks import read_latest, write_micro_batch
 
 DIM = 9
 POINT_SCHEMA = "msg_partition int, msg_offset bigint, label double, features array<double>, is_train boolean, " \
@@ -34,7 +34,7 @@ SNAPSHOT_SCHEMA = "weights array<double>, n_train bigint, batch_id bigint"
 
 
 def _start_state(spark: SparkSession, out_dir: str, first_batch: int) -> tuple[list[float] | None, int]:
-    snaps = read_table(spark, f"{out_dir}/snapshots", SNAPSHOT_SCHEMA)
+    snaps = read_latest(spark, f"{out_dir}/snapshots")
     if snaps is None:
         return None, 0
     row = snaps.where(F.col("batch_id") < F.lit(first_batch)) \
@@ -44,17 +44,18 @@ def _start_state(spark: SparkSession, out_dir: str, first_batch: int) -> tuple[l
     return list(row["s"]["weights"]), int(row["s"]["n_train"])
 
 
-def learn_micro_batch(batch: DataFrame, out_dir: str, on_sink: Callable[[str], None] | None = None) -> None:
+def learn_micro_batch(batch: DataFrame, out_dir: str, epoch: int,
+                      on_sink: Callable[[str], None] | None = None) -> None:
     """Train on one micro-batch of landed training messages and replace its outputs."""
     spark = batch.sparkSession
     parsed = decode.parse_training(batch.select("msg_partition", "msg_offset", "batch_id", "payload")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_batches(tables.distinct_messages(parsed.where(F.col("reason").isNotNull())
-                                                 .select(*decode.REJECT_COLUMNS)), f"{out_dir}/rejects")
+        write_micro_batch(tables.distinct_messages(parsed.where(F.col("reason").isNotNull())
+                                                 .select(*decode.REJECT_COLUMNS)), f"{out_dir}/rejects", epoch)
         pts = tables.distinct_messages(parsed.where(F.col("reason").isNull()).select(*decode.TRAINING_COLUMNS))
         key = point_split_key(settings.SPLIT_SALT, F.col("batch_id"), F.col("label"), F.col("features"))
-        replace_batches(pts.withColumn("is_train", is_train(key)), f"{out_dir}/points")
+        write_micro_batch(pts.withColumn("is_train", is_train(key)), f"{out_dir}/points", epoch)
         if on_sink:
             on_sink("points")
         first = pts.agg(F.min("batch_id")).first()[0]
@@ -63,7 +64,7 @@ def learn_micro_batch(batch: DataFrame, out_dir: str, on_sink: Callable[[str], N
     if first is None:
         return
     w0, n0 = _start_state(spark, out_dir, first)
-    stored = read_table(spark, f"{out_dir}/points", POINT_SCHEMA).where(F.col("batch_id") >= F.lit(first))
+    stored = read_latest(spark, f"{out_dir}/points").where(F.col("batch_id") >= F.lit(first))
     scan = online.sgd_scan_exact(
         online.batch_moments(stored, online.design_columns(F.col("features"), DIM, None, False), F.col("is_train")),
         DIM, settings.STEP_SIZE, w0, n0).persist(StorageLevel.MEMORY_AND_DISK)
@@ -73,15 +74,15 @@ def learn_micro_batch(batch: DataFrame, out_dir: str, on_sink: Callable[[str], N
         test = online.before(stored.where(~F.col("is_train")), first_bad)
         preds = test.join(good.select("batch_id", "w"), "batch_id").select(
             "msg_partition", "msg_offset", "batch_id", "label", dot(F.col("w"), F.col("features")).alias("prediction"))
-        replace_batches(preds, f"{out_dir}/predictions")
+        write_micro_batch(preds, f"{out_dir}/predictions", epoch)
         if on_sink:
             on_sink("predictions")
         mse = preds.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_test"),
                                             F.avg(squared_error(F.col("label"), F.col("prediction"))).alias("mse"))
-        replace_batches(mse, f"{out_dir}/mse")
+        write_micro_batch(mse, f"{out_dir}/mse", epoch)
         snaps = good.where(F.col("n") > 0).select("batch_id", F.col("w").alias("weights"),
                                                   F.col("n_cum").alias("n_train"))
-        replace_batches(snaps, f"{out_dir}/snapshots")
+        write_micro_batch(snaps, f"{out_dir}/snapshots", epoch)
         if on_sink:
             on_sink("snapshots")
     finally:
@@ -102,7 +103,7 @@ def start_learner(spark: SparkSession, source: str, out_dir: str, checkpoint: st
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         hook = (lambda sink: on_sink(epoch_id, sink)) if on_sink else None
-        learn_micro_batch(batch, out_dir, hook)
+        learn_micro_batch(batch, out_dir, epoch_id, hook)
 
     writer = reader.parquet(source).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -123,10 +124,10 @@ def start_training_decoder(spark: SparkSession, source: str, out_dir: str, check
         parsed = decode.parse_training(batch.select("msg_partition", "msg_offset", "batch_id", "payload"))
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            replace_batches(tables.distinct_messages(parsed.where(F.col("reason").isNull())
-                                                     .select(*decode.TRAINING_COLUMNS)), f"{out_dir}/points")
-            replace_batches(tables.distinct_messages(parsed.where(F.col("reason").isNotNull())
-                                                     .select(*decode.REJECT_COLUMNS)), f"{out_dir}/rejects")
+            write_micro_batch(tables.distinct_messages(parsed.where(F.col("reason").isNull())
+                                                     .select(*decode.TRAINING_COLUMNS)), f"{out_dir}/points", epoch_id)
+            write_micro_batch(tables.distinct_messages(parsed.where(F.col("reason").isNotNull())
+                                                     .select(*decode.REJECT_COLUMNS)), f"{out_dir}/rejects", epoch_id)
         finally:
             parsed.unpersist()
 

@@ -1,31 +1,32 @@
-"""Batch-partitioned table sinks.
+"""Idempotent table sinks for the streaming jobs and the archive upsert.
 
-Every output is a Parquet table partitioned by batch_id and written with
-dynamic partition overwrite: a write replaces exactly the batch_id partitions
-present in its rows and leaves all others alone. A micro-batch that is replayed
-after a failure therefore rewrites its own output instead of duplicating it.
+Streaming sinks are written per micro-batch: micro-batch ``k`` of a stream
+overwrites the folder ``micro_batch=k`` of each output table. The checkpoint's
+offset log pins the input files of every micro-batch, so a micro-batch replayed
+after a failure reads the same files and rewrites the same folder; nothing is
+duplicated and no other micro-batch's output is touched. Rows keep their
+landing batch_id; a reader that needs one version per batch takes, for each
+batch_id, the rows of the newest micro-batch that wrote it.
+
+The archive upsert keeps rows partitioned by ranges of batch_id
+(``batch_range``), so a re-delivered batch replaces its rows by rewriting only
+the ranges the delivery touches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+BATCHES_PER_RANGE = 1000
 
-def replace_batches(df: DataFrame, path: str, order: list[str] | None = None) -> None:
-    """Write ``df`` into the batch-partitioned table at ``path``, replacing the batches it contains.
 
-    Rows are range-partitioned on batch_id first, so each task writes a
-    contiguous run of batches and a batch's rows end up in few files; further
-    columns in the range key let one very large batch spread over several tasks.
-    """
-    if order is None:
-        simple = [f.name for f in df.schema.fields
-                  if f.name != "batch_id" and f.dataType.typeName() not in ("array", "map", "struct", "binary")]
-        order = simple[:3]
-    out = df.repartitionByRange("batch_id", *order)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path))
+def write_micro_batch(df: DataFrame, path: str, epoch: int) -> None:
+    """Replace micro-batch ``epoch``'s output in the table at ``path``."""
+    df.write.mode("overwrite").parquet(f"{path}/micro_batch={epoch}")
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -35,3 +36,37 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         return reader.parquet(path)
     except AnalysisException:
         return None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of each batch_id from the newest micro-batch that wrote that batch."""
+    t = read_table(spark, path)
+    if t is None:
+        return None
+    newest = t.groupBy("batch_id").agg(F.max("micro_batch").alias("micro_batch"))
+    return t.join(newest, ["batch_id", "micro_batch"], "left_semi").drop("micro_batch")
+
+
+def batch_range(batch_id, per_range: int = BATCHES_PER_RANGE):
+    return F.floor(batch_id / F.lit(per_range)).cast("bigint")
+
+
+def upsert_batches(df: DataFrame, path: str, staging_root: str, per_range: int = BATCHES_PER_RANGE) -> None:
+    """Replace, in the range-partitioned table at ``path``, all rows of every batch_id present in ``df``.
+
+    Rows of other batches in the touched ranges are carried over; the merged
+    ranges are staged first (a table cannot be read and overwritten by the same
+    job) and then swapped in with a dynamic partition overwrite.
+    """
+    spark = df.sparkSession
+    new = df.withColumn("batch_range", batch_range(F.col("batch_id"), per_range))
+    old = read_table(spark, path)
+    if old is not None:
+        touched = new.select("batch_range").distinct()
+        delivered = new.select("batch_id").distinct()
+        kept = old.join(touched, "batch_range", "left_semi").join(delivered, "batch_id", "left_anti")
+        new = new.unionByName(kept.select(*new.columns))
+    staged = f"{staging_root}/{uuid.uuid4().hex}"
+    new.write.parquet(staged)
+    (spark.read.parquet(staged).repartition("batch_range").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_range").parquet(path))
