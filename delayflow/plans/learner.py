@@ -163,11 +163,6 @@ def weight_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.max(F.when(F.col("batch_id") < F.lit(first_bad), biggest)).alias("max_abs_weight"))
 
 
-def standardized_of(split: DataFrame, scaler, w0=None, n0: int = 0) -> DataFrame:
-    scan = online_scan(split, scaler, w0, n0)
-    return scan
-
-
 def standardized_online_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the standardised model with intercept after each training batch (it converges)."""
     pts = points(spark, data_dir)

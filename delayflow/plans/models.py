@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from delayflow import settings
 from delayflow.functions.features import model_features, squared_error
-from delayflow.functions.labels import label_passes
 from delayflow.functions.split import is_train, point_split_key
-from delayflow.operators import online, snapshots
+from delayflow.operators import snapshots
 from delayflow.plans import learner, refiner
 from delayflow.session import run_folder
 from delayflow.sources import tables
