@@ -26,14 +26,21 @@ one chunk of per-batch moments.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
 from delayflow import settings
 
+# The per-chunk functions below run in Python workers; shipping this module's code with them means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # At most this many per-batch rows go to one task, and at most this many chunks are folded in one task.
 MAX_GROUP_ROWS = 50_000
 
