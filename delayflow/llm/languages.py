@@ -69,8 +69,11 @@ def learn_profiles(labelled: DataFrame, text: str, label: str, size: int = PROFI
     null text or label are left out. The result is bounded by the number of labels.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("lang")).dropna()
-    share = rows.groupBy("lang").agg((F.lit(1e6) * documents / F.count(F.lit(1))).alias("share"))
-    sample = rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
+    found = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not found:
+        return {}
+    shares = F.create_map(*[F.lit(x) for row in found for x in (row["lang"], 1e6 * documents / row["n"])])
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(shares, F.col("lang")))
     counts = sample.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = counts.withColumn("rank", F.row_number().over(
