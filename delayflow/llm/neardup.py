@@ -6,8 +6,9 @@ a register with the probability Jaccard similarity of their weighted shingles. A
 later than every register's first is done, so most take one step.
 
 Texts that agree in a whole band of registers are compared in full. Within a band's bucket every text is compared
-with one hub, not with all others; texts that this leaves in different classes although they share a bucket are then
-compared with each other, so the result is that of comparing all texts of each bucket.
+with one hub, not with all others. As long as buckets hold texts of different classes, these meet further hubs, chosen
+anew each time, until a turn finds no new link. The number of comparisons thus grows with the number of texts, however
+large a group is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from delayflow.llm.textarrays import Words, mix, shingles, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+HUBS = 8
 BANDS, ROWS = 30, 5  # texts of similarity 0.8 share a band with probability 0.99999
 
 
@@ -94,6 +96,28 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
+def _across(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs of texts that share a bucket but not yet a class, a bounded number for each text and bucket.
+
+    Each text meets several hubs of the bucket's largest class and one of several other classes, chosen anew in
+    every turn.
+    """
+    placed = members.join(classes.withColumnRenamed("node", "key"), "key", "left") \
+        .select("band", "key", F.coalesce("root", "key").alias("root"))
+    parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.array(*[
+        F.min_by("key", F.xxhash64(F.lit(turn), F.lit(seed), "key")) for seed in range(HUBS)]).alias("hubs"))
+    others = [F.min_by(F.struct("root", F.get("hubs", F.lit(seed)).alias("hub")),
+                       F.xxhash64(F.lit(turn), F.lit(seed), "root")) for seed in range(HUBS // 2)]
+    main = F.max_by(F.struct("root", "hubs"), F.struct("n", "root"))
+    split = parts.groupBy("band").agg(main.alias("main"), F.array(*others).alias("others"),
+                                      F.count(F.lit(1)).alias("n")).where("n > 1") \
+        .select("band", F.concat(F.transform("main.hubs", lambda hub: F.struct(F.col("main.root"), hub.alias("hub"))),
+                                 "others").alias("hubs"))
+    return placed.join(split, "band").select("key", "root", F.explode(F.array_distinct("hubs")).alias("other")) \
+        .where("root <> other.root") \
+        .select(F.greatest("key", "other.hub").alias("a"), F.least("key", "other.hub").alias("b")).distinct()
+
+
 def duplicate_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the least id of its class), ``n_links`` and ``kept``.
 
@@ -111,22 +135,19 @@ def duplicate_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     first = stored(members.join(hubs, "band").where("key <> hub")
                    .select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct())
     named = first.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    compared = texts.join(named, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
+    compared = stored(texts.join(named, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text")))
     links = stored(_similar(first, compared))
     classes = connected_components(links)
 
-    # Buckets that still hold several classes: all but the largest class meet the rest of the bucket.
-    placed = members.join(hubs.select("band"), "band").join(classes.withColumnRenamed("node", "key"), "key", "left") \
-        .select("band", "key", F.coalesce("root", "key").alias("root"))
-    parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    split = parts.groupBy("band").agg(F.max_by("root", "n").alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    open_ = placed.join(split.select("band", "main"), "band")
-    small = open_.where("root <> main").select("band", F.col("key").alias("x"), F.col("root").alias("x_root"))
-    more = open_.join(small, "band").where("root <> x_root and (root = main or key < x)") \
-        .select(F.greatest("key", "x").alias("a"), F.least("key", "x").alias("b")).distinct() \
-        .join(first, ["a", "b"], "left_anti")
-    links = stored(links.unionByName(_similar(more, compared)))
-    classes = connected_components(links)
+    shared = members.join(hubs.select("band"), "band")
+    before, turn = None, 0
+    while (now := classes.select("root").distinct().count()) != before:
+        before, turn = now, turn + 1
+        new = stored(_similar(_across(shared, classes, turn).join(first, ["a", "b"], "left_anti"), compared))
+        if new.isEmpty():
+            break
+        links = stored(links.unionByName(new).distinct())
+        classes = connected_components(links)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     found = classes.withColumnRenamed("node", "key").join(degree, "key")

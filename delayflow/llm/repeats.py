@@ -9,7 +9,8 @@ repeats. Three steps keep the number of suffixes that are ever sorted small and
    dealt into buckets by hash, and each bucket is sorted on its own.
 3. Only suffixes close before a tied sample can repeat. They too are dealt into buckets and sorted one by one.
 
-Strings are compared by 64-bit hashes beside the bits that choose the bucket.
+Texts are dealt into blocks of a few megabytes. A block asks each bucket in one row and is answered in one row, with
+places packed as arrays. Strings are compared by hashes of 56 bits beside the bits that choose the bucket.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.llm.lineage import stored
 from delayflow.llm.packing import parts_for, planes, unplaned
-from delayflow.llm.textarrays import RollingHash, flat_bytes, slices
+from delayflow.llm.textarrays import RollingHash, flat_bytes
 
 # Perfect difference covers: every distance modulo the period is the difference of two members.
 COVERS = {
@@ -32,79 +32,75 @@ COVERS = {
     133: [0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109],
 }
 LENGTH = 200
+BLOCK_BYTES = 3 << 20
 BUCKET_BYTES = 32 << 20
-CUT_WINDOW, CUT_BITS = 16, 9  # a cut about every 512 bytes
-ASKED = "bucket long, keys binary, sizes binary, places binary, marks binary"
-ANSWERED = "key binary, places binary"
+CUT_WINDOW, CUT_BITS = 16, 7  # a cut about every 128 bytes
+ASKED = "bucket long, block long, places binary, marks binary"
+ANSWERED = "block long, places binary, chosen binary"
 
 
-def ask(keys: pa.Array, owner: np.ndarray, place: np.ndarray, marks: np.ndarray, buckets: int, kind: type):
-    """Rows that ask each bucket which of ``marks`` occur more than once.
+def ask(block: int, place: np.ndarray, marks: np.ndarray, buckets: int, width: int) -> pa.Table:
+    """Rows that ask each bucket which of ``marks`` occur more than once, by ``width`` bytes of each.
 
-    What a slice has more than twice is known to repeat: two of them go to the bucket as they are, the others without
+    What a block has more than twice is known to repeat: two of them go to the bucket as they are, the others without
     their mark, so that a frequent string costs its bucket little.
     """
     order = np.argsort(marks, kind="stable")
     new = np.flatnonzero(np.diff(marks[order], prepend=~marks[order[:1]]))
-    rank = np.arange(len(order)) - np.repeat(new, np.diff(new, append=len(order)))
+    size = np.diff(new, append=len(order))
     known = np.zeros(len(marks), bool)
-    known[order[rank > 1]] = True
+    known[order[np.arange(len(order)) - np.repeat(new, size) > 1]] = True
     bucket = (((marks >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64) * 2 + known
     order = np.argsort(bucket, kind="stable")
-    bucket, owner, place, marks = bucket[order], owner[order], place[order].astype(np.uint32), marks[order]
-    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    rows = []
-    for begin, end in zip(cuts, [*cuts[1:], len(bucket)]):
-        texts, sizes = np.unique(owner[begin:end], return_counts=True)
-        rows.append((int(bucket[begin]) // 2, b"".join(keys.take(pa.array(texts)).to_pylist()),
-                     planes(sizes.astype(np.uint32)), planes(np.diff(place[begin:end], prepend=np.uint32(0))),
-                     b"" if bucket[begin] % 2 else marks[begin:end].astype(kind).tobytes()))
-    columns = list(zip(*rows)) or [()] * 5
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                                     ["bucket", "keys", "sizes", "places", "marks"])
-
-
-def answer(kind: type):
-    """Sort one bucket; give each text the places whose mark repeats, times two, plus one for one of each kind."""
+    bucket, place, marks = bucket[order], place[order].astype(np.uint32), marks[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
+    spans = list(zip(cuts, [*cuts[1:], len(bucket)]))
+    low = np.ascontiguousarray(marks).view(np.uint8).reshape(-1, 8)[:, :width]
+    return pa.table({
+        "bucket": pa.array(bucket[cuts] // 2, pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()),
+        "places": pa.array([planes(np.diff(place[a:b], prepend=np.uint32(0))) for a, b in spans], pa.binary()),
+        "marks": pa.array([b"" if bucket[a] % 2 else low[a:b].tobytes() for a, b in spans], pa.binary())})
+
+
+def answer(width: int):
+    """Sort one bucket and tell each block which places repeat, and which one of each kind was chosen."""
     def sort_bucket(asked: pa.Table) -> pa.Table:
-        asked = asked.sort_by([("keys", "ascending"), ("places", "ascending")])  # the same choice on every run
-        marks = [np.frombuffer(x.as_py(), kind) for x in asked["marks"]]
-        every = np.concatenate(marks)
+        asked = asked.sort_by([("block", "ascending"), ("marks", "ascending")])  # the same choice on every run
+        sizes = [len(x.as_py()) // width for x in asked["marks"]]
+        every = np.zeros((sum(sizes), 8 if width > 4 else 4), np.uint8)
+        every[:, :width] = np.frombuffer(b"".join(asked["marks"].to_pylist()), np.uint8).reshape(-1, width)
+        every = every.view(np.uint64 if width > 4 else np.uint32).ravel()
         order = np.argsort(every, kind="stable")
-        first = np.flatnonzero(np.concatenate([[True], every[order][1:] != every[order][:-1]])) if len(every) else order
+        new = np.ones(len(every), bool)
+        new[1:] = every[order[1:]] != every[order[:-1]]
+        first = np.flatnonzero(new)
         size = np.diff(first, append=len(every))
         repeats, chosen = np.zeros(len(every), bool), np.zeros(len(every), bool)
         repeats[order] = np.repeat(size > 1, size)
         chosen[order[first]] = True
-        keys, places, begin = [], [], 0
-        for row, mine in enumerate(marks):
-            place = np.cumsum(unplaned(asked["places"][row].as_py(), np.uint32), dtype=np.uint32) * np.uint32(2)
-            keep = np.ones(len(place), bool)
-            if len(mine):
-                keep = repeats[begin:begin + len(mine)]
-                place = place + chosen[begin:begin + len(mine)]
-                begin += len(mine)
-            names = asked["keys"][row].as_py()
-            ends = np.cumsum(unplaned(asked["sizes"][row].as_py(), np.uint32), dtype=np.int64)
-            kept = np.append(0, np.cumsum(keep))[np.append(0, ends)]
-            place = place[keep]
-            for text in np.flatnonzero(np.diff(kept)):
-                keys.append(names[16 * text:16 * text + 16])
-                places.append(planes(place[kept[text]:kept[text + 1]].astype(np.uint32)))
-        return pa.table({"key": pa.array(keys, pa.binary()), "places": pa.array(places, pa.binary())})
+        places, picks, begin = [], [], 0
+        for data, n in zip(asked["places"], sizes):
+            place = np.cumsum(unplaned(data.as_py(), np.uint32), dtype=np.uint32)
+            pick = np.zeros(len(place), bool)
+            if n:
+                keep = repeats[begin:begin + n]
+                place, pick, begin = place[keep], chosen[begin:begin + n][keep], begin + n
+            places.append(planes(np.diff(place, prepend=np.uint32(0))))
+            picks.append(np.packbits(pick).tobytes())
+        return pa.table({"block": asked["block"], "places": pa.array(places, pa.binary()),
+                         "chosen": pa.array(picks, pa.binary())})
 
     return sort_bucket
 
 
-def answered(lists: pa.Array, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places from the answers for each text, counted from the slice's first byte, and which of them were chosen."""
+def answered(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a block that repeat, and which of them were chosen."""
     places, chosen = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-    for text, found in enumerate(lists.to_pylist()):
-        for data in found or ():
-            values = unplaned(data, np.uint32)
-            places.append((values >> np.uint32(1)) + begin[text])
-            chosen.append((values & np.uint32(1)).astype(bool))
-    return np.concatenate(places).astype(np.int64), np.concatenate(chosen)
+    for data, picks in zip(rows["places"], rows["chosen"]):
+        place = np.cumsum(unplaned(data.as_py(), np.uint32), dtype=np.uint32)
+        places.append(place.astype(np.int64))
+        chosen.append(np.unpackbits(np.frombuffer(picks.as_py(), np.uint8), count=len(place)).astype(bool))
+    return np.concatenate(places), np.concatenate(chosen)
 
 
 def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -115,32 +111,34 @@ def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-class Slice:
-    """The texts of one slice as one row of bytes, with the stretches that their content cuts them into."""
+class Block:
+    """The texts of one block as one row of bytes, with the stretches that their content cuts them into."""
 
-    def __init__(self, texts: pa.Array, length: int):
-        self.raw, self.offsets = flat_bytes(texts)
-        self.hash, self.length, n = RollingHash(self.raw), length, len(self.raw)
-        self.begin, self.end = self.offsets[:-1], self.offsets[1:]
-        sizes = self.end - self.begin
-        self.owner = np.repeat(np.arange(len(sizes)), sizes)
-        self.starts = np.arange(n) + length <= np.repeat(self.end, sizes)  # a whole passage begins here
+    def __init__(self, rows: pa.Table, length: int):
+        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])  # places mean the same every time
+        self.number = rows["block"][0].as_py() if len(rows) else 0
+        self.raw, self.offsets = flat_bytes(self.rows["text"].combine_chunks())
+        self.hash, n = RollingHash(self.raw), len(self.raw)
+        sizes = np.diff(self.offsets)
+        self.text_end = np.repeat(self.offsets[1:], sizes)
+        self.starts = np.arange(n) + length <= self.text_end  # a whole passage begins here
         cut = np.zeros(n, bool)
-        sums = self.hash.sums
-        window = (sums[CUT_WINDOW:] - sums[:-CUT_WINDOW]) * self.hash.down[:max(0, n - CUT_WINDOW + 1)] \
-            if n >= CUT_WINDOW else sums[:0]
-        cut[:len(window)] = (window >> np.uint64(64 - CUT_BITS)) == 0
-        cut[self.begin[sizes > 0]] = True
+        if n >= CUT_WINDOW:
+            sums = self.hash.sums
+            window = (sums[CUT_WINDOW:] - sums[:-CUT_WINDOW]) * self.hash.down[:n - CUT_WINDOW + 1]
+            cut[:len(window)] = (window >> np.uint64(64 - CUT_BITS)) == 0
+        cut[self.offsets[:-1][sizes > 0]] = True
         self.cuts = np.flatnonzero(cut & self.starts)
-        own_end = self.end[self.owner[self.cuts]]
-        self.cut_ends = np.minimum(np.append(self.cuts[1:], n), own_end - length + 1)
+        self.cut_ends = np.minimum(np.append(self.cuts[1:], n), self.text_end[self.cuts] - length + 1)
 
-    def skipped(self, repeated: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """Starts in stretches of which another copy was chosen to stand for all."""
-        return np.setdiff1d(repeated, repeated[chosen])
+    def stretches(self, cuts: np.ndarray) -> np.ndarray:
+        """The starts in the stretches that begin at ``cuts``."""
+        return covered(len(self.raw), cuts, self.cut_ends[np.searchsorted(self.cuts, cuts)])
 
-    def stretch(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return cuts, self.cut_ends[np.searchsorted(self.cuts, cuts)]
+    def open_starts(self, stretches: pa.Table) -> np.ndarray:
+        """All starts but those of stretches for which another copy was chosen."""
+        repeated, chosen = answered(stretches)
+        return self.starts & ~self.stretches(np.setdiff1d(repeated, repeated[chosen]))
 
 
 def strip_repeats(docs: DataFrame, doc_id: str, text: str, length: int = LENGTH) -> DataFrame:
@@ -155,70 +153,63 @@ def strip_repeats(docs: DataFrame, doc_id: str, text: str, length: int = LENGTH)
     in_cover = np.isin(np.arange(period), COVERS[period])
     sample = length - period + 1
     buckets = parts_for(docs, text, BUCKET_BYTES)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
-        .withColumn("key", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
-
-    def each(batches, work):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield from work(part, Slice(part.column("text"), length))
-
-    def ask_stretches(part, s):
-        marks = s.hash.of(s.cuts, s.cut_ends + length - 1)
-        yield from ask(part.column("key"), s.owner[s.cuts], s.cuts - s.begin[s.owner[s.cuts]], marks, buckets, np.uint64)
-
-    def ask_samples(part, s):
-        skipped = s.stretch(s.skipped(*answered(part.column("stretches"), s.begin)))
-        open_ = s.starts & ~covered(len(s.raw), *skipped)
-        cuts = np.flatnonzero(np.diff(open_, prepend=False, append=False))  # begin and end of each open stretch
-        near = covered(len(s.raw), cuts[::2], cuts[1::2] + period - 1)
-        place = np.arange(len(s.raw)) - s.begin[s.owner]
-        at = np.flatnonzero(near & in_cover[place % period])
-        at = at[at + sample <= s.end[s.owner[at]]]
-        yield from ask(part.column("key"), s.owner[at], place[at], s.hash.of(at, at + sample), buckets, np.uint32)
-
-    def ask_starts(part, s):
-        skipped = s.stretch(s.skipped(*answered(part.column("stretches"), s.begin)))
-        tied, _ = answered(part.column("samples"), s.begin)
-        near = covered(len(s.raw), np.maximum(tied - period + 1, s.begin[s.owner[tied]]), tied + 1)
-        at = np.flatnonzero(near & s.starts & ~covered(len(s.raw), *skipped))
-        yield from ask(part.column("key"), s.owner[at], at - s.begin[s.owner[at]], s.hash.of(at, at + length), buckets,
-                       np.uint64)
-
-    def cut_out(part, s):
-        whole, _ = answered(part.column("stretches"), s.begin)
-        single, _ = answered(part.column("starts"), s.begin)
-        begin, end = s.stretch(whole)
-        gone = covered(len(s.raw), np.concatenate([begin, single]), np.concatenate([end, single + 1]) + length - 1)
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    texts = docs.select(
+        F.pmod(F.xxhash64(doc_id, F.octet_length(text)), F.lit(parts_for(docs, text, BLOCK_BYTES))).alias("block"),
+        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+    def ask_stretches(rows: pa.Table) -> pa.Table:
+        block = Block(rows, length)
+        marks = block.hash.of(block.cuts, block.cut_ends + length - 1)
+        return ask(block.number, block.cuts, marks, buckets, 7)
+
+    def ask_samples(rows: pa.Table, stretches: pa.Table) -> pa.Table:
+        block = Block(rows, length)
+        edges = np.flatnonzero(np.diff(block.open_starts(stretches), prepend=False, append=False))
+        near = covered(len(block.raw), edges[::2], edges[1::2] + period - 1)
+        at = np.flatnonzero(near & np.resize(in_cover, len(near)))
+        at = at[at + sample <= block.text_end[at]]
+        return ask(block.number, at, block.hash.of(at, at + sample), buckets, 4)
+
+    def ask_starts(rows: pa.Table, found: pa.Table) -> pa.Table:
+        block = Block(rows, length)
+        is_sample = found["sampled"].to_numpy()
+        tied, _ = answered(found.filter(pa.array(is_sample)))
+        near = covered(len(block.raw), tied - period + 1, tied + 1)
+        at = np.flatnonzero(near & block.open_starts(found.filter(pa.array(~is_sample))))
+        return ask(block.number, at, block.hash.of(at, at + length), buckets, 7)
+
+    def cut_out(rows: pa.Table, found: pa.Table) -> pa.Table:
+        block = Block(rows, length)
+        is_start = found["sampled"].to_numpy()
+        single, _ = answered(found.filter(pa.array(is_start)))
+        repeats = block.stretches(answered(found.filter(pa.array(~is_start)))[0])
+        repeats[single] = True
+        edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
+        gone = covered(len(block.raw), edges[::2], edges[1::2] + length - 1)
         spans, hashes = [], []
-        for a, b in zip(s.begin, s.end):
-            mine = gone[a:b]
-            cuts = np.flatnonzero(np.diff(mine, prepend=False, append=False)).tolist() if mine.any() else []
-            spans.append([{"begin": x, "end": y} for x, y in zip(cuts[::2], cuts[1::2])])
-            hashes.append(hashlib.sha256(s.raw[a:b][~mine] if cuts else s.raw[a:b]).hexdigest())
-        yield pa.RecordBatch.from_arrays(
-            [part.column("key"), pa.array(s.end - s.begin, pa.int64()), pa.array(hashes),
-             pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))],
-            ["key", "n_bytes", "kept_sha256", "spans"])
-
-    def found(asked: DataFrame, kind: type, name: str) -> DataFrame:
-        return asked.groupBy("bucket").applyInArrow(answer(kind), ANSWERED) \
-            .groupBy("key").agg(F.collect_list("places").alias(name))
-
-    stretches = stored(found(rows.select("key", "text").mapInArrow(lambda b: each(b, ask_stretches), ASKED),
-                             np.uint64, "stretches"))
-    texts = rows.select("key", "text").groupBy("key").agg(F.any_value("text").alias("text")) \
-        .join(stretches, "key", "left")
-    samples = found(texts.mapInArrow(lambda b: each(b, ask_samples), ASKED), np.uint32, "samples")
-    starts = found(texts.join(samples, "key", "left").mapInArrow(lambda b: each(b, ask_starts), ASKED),
-                   np.uint64, "starts")
-    results = texts.join(starts, "key", "left").mapInArrow(
-        lambda b: each(b, cut_out), "key binary, n_bytes long, kept_sha256 string, "
-                                    "spans array<struct<begin: long, end: long>>")
+        for begin, end in zip(block.offsets, block.offsets[1:]):
+            mine = gone[begin:end]
+            cuts = np.flatnonzero(np.diff(mine, prepend=False, append=False)).tolist() if len(mine) else []
+            spans.append([{"begin": a, "end": b} for a, b in zip(cuts[::2], cuts[1::2])])
+            hashes.append(hashlib.sha256(block.raw[begin:end][~mine] if cuts else block.raw[begin:end]).hexdigest())
+        return pa.table({"doc_id": block.rows["doc_id"], "n_bytes": np.diff(block.offsets), "kept_sha256": hashes,
+                         "spans": pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))})
+
+    def answers(asked: DataFrame, width: int, sampled: bool) -> DataFrame:
+        return asked.groupBy("bucket").applyInArrow(answer(width), ANSWERED).withColumn("sampled", F.lit(sampled))
+
+    def each(found: DataFrame, work, schema: str) -> DataFrame:
+        return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(work, schema)
+
+    stretches = answers(texts.groupBy("block").applyInArrow(ask_stretches, ASKED), 7, False)
+    samples = answers(each(stretches, ask_samples, ASKED), 4, True)
+    starts = answers(each(stretches.unionByName(samples), ask_starts, ASKED), 7, True)
+    results = each(stretches.unionByName(starts), cut_out, f"doc_id {id_type}, n_bytes long, kept_sha256 string, "
+                                                           "spans array<struct<begin: long, end: long>>")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["begin"])
-    return rows.select("doc_id", "key").join(results, "key").select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-        "kept_sha256", "spans")
+    return results.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                          "kept_sha256", "spans")
 
 
 def document_repeats(spark, data_dir: str) -> DataFrame:
