@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from delayflow.llm.components import connected_components
 from delayflow.llm.lineage import stored
@@ -74,7 +75,7 @@ def _bands(batches):
                                           pa.array(bands[some].view(np.int64).ravel()))], ["key", "bands"])
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of the distinct shingles of two texts."""
     out = []

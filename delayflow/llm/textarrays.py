@@ -59,16 +59,30 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+class PowerTables:
+    """Powers of the hash's base and of its inverse, worked out where they are used and never shipped with code."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return PowerTables, ()
+
+    def cover(self, n: int) -> None:
+        if len(self.up) <= n:
+            size = max(SLICE_BYTES * 5 // 4, n + 1)
+            self.up, self.down = _powers(BASE, size), _powers(INVERSE, size)
+
+
 class RollingHash:
     """Hashes of any stretch of a byte array in constant time, equal for equal bytes wherever they stand."""
 
     byte_values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-    up = down = np.ones(1, np.uint64)
+    powers = PowerTables()
 
     def __init__(self, raw: np.ndarray):
-        if len(RollingHash.up) <= len(raw):
-            size = max(SLICE_BYTES * 5 // 4, len(raw) + 1)
-            RollingHash.up, RollingHash.down = _powers(BASE, size), _powers(INVERSE, size)
+        self.powers.cover(len(raw))
+        self.up, self.down = self.powers.up, self.powers.down
         self.sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(self.byte_values[raw] * self.up[:len(raw)], out=self.sums[1:])
 
