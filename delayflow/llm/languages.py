@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayflow.llm.textarrays import SLICE_BYTES, slices
+from delayflow.llm.textarrays import slices
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
 DOCUMENTS_PER_LANGUAGE = 4000
+GRAM_SLICE_BYTES = 1 << 19  # a character takes part in three n-grams of eight bytes
 
 
 def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +51,7 @@ def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches):
     """Count n-grams per language within each slice, so that only sums are shuffled."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", GRAM_SLICE_BYTES):
             codes, offsets = gram_codes(part.column("text"))
             names, which = np.unique(np.array(part.column("lang").to_pylist(), object).astype(str), return_inverse=True)
             owner = np.repeat(which, np.diff(offsets))
@@ -111,7 +112,7 @@ def predict(profiles: dict[str, list[int]], size: int = PROFILE_SIZE):
     @F.arrow_udf("struct<lang: string, score: double>")
     def language(texts: pa.Array) -> pa.Array:
         found = []
-        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES // 2):
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", GRAM_SLICE_BYTES):
             codes, offsets = gram_codes(part.column("text"))
             found += [nearest(codes[a:b]) for a, b in zip(offsets, offsets[1:])]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
