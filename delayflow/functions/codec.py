@@ -61,10 +61,20 @@ def not_object(payload: Column, parsed: Column) -> Column:
     """True when the payload is null, empty, unparseable, not a JSON object, or has text after the object."""
     return (
         payload.isNull() | parsed.isNull() | parsed.getField(CORRUPT).isNotNull()
-        | ~payload.rlike(r"\}[ \t\r\n]*$")
+        | ~payload.rlike(r"\}[ \t\r\n]*$") | _more_than_one_value(payload)
     )
 
 
+def _more_than_one_value(payload: Column) -> Column:
+    """True when valid JSON is followed by more text, which the parser alone would pass over.
+
+    Text with a single pair of braces, as nearly every message, needs no second look; other text is parsed again as
+    the only element of a list.
+    """
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
+    return F.when(payload.rlike(r"^[^{}]*\{[^{}]*\}[^{}]*$"), False).otherwise(F.coalesce(F.size(elements) != 1, F.lit(True)))
+
+
 def _finite(d: Column) -> Column:
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
@@ -113,14 +123,12 @@ def training_columns(parsed: Column, is_not_object: Column) -> tuple[Column, Col
     that is not a finite number or numeric string, or a null element).
     """
     label, label_ok = typed_field(parsed.getField("label"), "double")
-    values_text = F.from_json(parsed.getField("features"), "`values` string").getField("values")
-    is_list = F.coalesce(values_text.rlike(r"^\s*\["), F.lit(False))
-    elements = F.from_json(F.when(is_list, values_text), "array<string>")
+    elements = F.from_json(parsed.getField("features"), "`values` array<string>").getField("values")
     doubles = F.transform(elements, lambda t: t.try_cast("double"))
     elements_ok = F.forall(doubles, lambda d: _finite(d))
     reason = (
         F.when(is_not_object, F.lit(NOT_JSON))
-        .when(~is_list | elements.isNull(), F.lit(NO_FEATURES))
+        .when(elements.isNull(), F.lit(NO_FEATURES))
         .when(F.size(elements) != 9, F.lit(BAD_LENGTH))
         .when(~(label_ok & elements_ok), F.lit(BAD_VALUE))
     )

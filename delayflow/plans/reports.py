@@ -7,7 +7,7 @@ report key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayflow import settings
@@ -19,6 +19,8 @@ from delayflow.operators import decode, refine
 from delayflow.plans import refiner
 from delayflow.sources import tables
 
+WIDE = "decimal(20,0)"  # differences of any two bigints fit
+
 
 def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parsed route: visits, trainable visits and, over trainable ones, mean and max delay and share over 300 s."""
@@ -86,6 +88,11 @@ def repeat_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_groups"), F.avg(F.col("identical").cast("double")).alias("identical_share"))
 
 
+def _lag_seconds() -> Column:
+    """Seconds from a message's update time to its arrival, for any update time that fits a bigint."""
+    return F.floor(F.unix_micros(F.col("msg_ts")) / 1_000_000).cast(WIDE) - F.col("lastUpdateTime").cast(WIDE)
+
+
 def split_visits_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits whose messages landed in two or more batches, with batch span, message count and largest lag."""
     msgs = tables.observation_messages(spark, data_dir, ["msg_partition", "msg_offset", "msg_ts", "batch_id", "payload"])
@@ -94,11 +101,11 @@ def split_visits_report(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = tables.distinct_messages(parsed.where(F.col("reason").isNull()).select(
         "msg_partition", "msg_offset", "batch_id", *refine.VISIT_KEYS))
     with_ts = obs.join(ts, tables.MESSAGE_KEY)
-    lag = F.floor(F.unix_micros(F.col("msg_ts")) / 1_000_000) - F.col("lastUpdateTime")
+    lag = _lag_seconds()
     return with_ts.groupBy(*refine.VISIT_KEYS).agg(
         F.countDistinct("batch_id").alias("n_batches"), F.min("batch_id").alias("first_batch"),
         F.max("batch_id").alias("last_batch"), F.count(F.lit(1)).alias("n_messages"),
-        F.max(lag).cast("bigint").alias("max_lag_seconds"),
+        F.least(F.max(lag), F.lit(2**63 - 1)).cast("bigint").alias("max_lag_seconds"),
     ).where(F.col("n_batches") >= 2)
 
 
@@ -223,10 +230,10 @@ def message_lag_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = msgs.select("msg_partition", "msg_offset", "msg_ts").dropDuplicates(tables.MESSAGE_KEY)
     obs = tables.distinct_messages(parsed.where(F.col("reason").isNull())
                                    .select("msg_partition", "msg_offset", "batch_id", "lastUpdateTime"))
-    lag = F.floor(F.unix_micros(F.col("msg_ts")) / 1_000_000) - F.col("lastUpdateTime")
+    lag = _lag_seconds()
     band = (F.when(lag < 0, "negative").when(lag < 10, "under_10s").when(lag < 60, "under_1m")
             .when(lag < 600, "under_10m").when(lag < 3600, "under_1h").otherwise("later"))
-    update_batch = F.floor((F.col("lastUpdateTime") - F.lit(settings.BATCH_EPOCH)) / F.lit(settings.BATCH_SECONDS))
+    update_batch = F.floor((F.col("lastUpdateTime").cast(WIDE) - F.lit(settings.BATCH_EPOCH)) / F.lit(settings.BATCH_SECONDS))
     return obs.join(ts, tables.MESSAGE_KEY).groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("batch_id") != update_batch).alias("n_other_batch"))
 

@@ -25,7 +25,7 @@ from delayflow.functions.features import dot, squared_error
 from delayflow.functions.split import is_train, point_split_key
 from delayflow.operators import decode, online
 from delayflow.sources import tables
-from delayflow.streaming.sinks import read_latest, write_micro_batch
+from delayflow.streaming.sinks import read_latest, whole_batches, write_micro_batch
 
 DIM = 9
 POINT_SCHEMA = "msg_partition int, msg_offset bigint, label double, features array<double>, is_train boolean, " \
@@ -47,8 +47,11 @@ def _start_state(spark: SparkSession, out_dir: str, first_batch: int) -> tuple[l
 def learn_micro_batch(batch: DataFrame, out_dir: str, epoch: int,
                       on_sink: Callable[[str], None] | None = None) -> None:
     """Train on one micro-batch of landed training messages and replace its outputs."""
+    if batch.isEmpty():
+        return
     spark = batch.sparkSession
-    parsed = decode.parse_training(batch.select("msg_partition", "msg_offset", "batch_id", "payload")) \
+    parsed = decode.parse_training(whole_batches(
+        batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_micro_batch(tables.distinct_messages(parsed.where(F.col("reason").isNotNull())
@@ -121,7 +124,10 @@ def start_training_decoder(spark: SparkSession, source: str, out_dir: str, check
         reader = reader.option("pathGlobFilter", glob)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        parsed = decode.parse_training(batch.select("msg_partition", "msg_offset", "batch_id", "payload"))
+        if batch.isEmpty():
+            return
+        parsed = decode.parse_training(whole_batches(
+            batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch_id))
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_micro_batch(tables.distinct_messages(parsed.where(F.col("reason").isNull())

@@ -5,8 +5,9 @@ overwrites the folder ``micro_batch=k`` of each output table. The checkpoint's
 offset log pins the input files of every micro-batch, so a micro-batch replayed
 after a failure reads the same files and rewrites the same folder; nothing is
 duplicated and no other micro-batch's output is touched. Rows keep their
-landing batch_id; a reader that needs one version per batch takes, for each
-batch_id, the rows of the newest micro-batch that wrote it.
+landing batch_id. A micro-batch works out its landing batches whole, with the
+messages that came earlier, so for each batch_id the rows of the newest
+micro-batch are complete and replace all older ones.
 
 The archive upsert keeps rows partitioned by ranges of batch_id
 (``batch_range``), so a re-delivered batch replaces its rows by rewriting only
@@ -34,16 +35,36 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of each batch_id from the newest micro-batch that wrote that batch."""
+def whole_batches(batch: DataFrame, path: str, epoch: int) -> DataFrame:
+    """All messages landed so far of every batch_id in this micro-batch.
+
+    A landing batch may arrive in several micro-batches. The messages are kept at ``path``, so that each micro-batch
+    can work out its landing batches from the beginning and replace what an earlier one made of a part.
+    """
+    write_micro_batch(batch.sortWithinPartitions("batch_id"), path, epoch)
+    landed = read_table(batch.sparkSession, path).where(F.col("micro_batch") <= epoch)
+    touched = landed.where(F.col("micro_batch") == epoch).select("batch_id").distinct()
+    first, last = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return landed.where(F.col("batch_id").between(first, last)).join(touched, "batch_id", "left_semi") \
+        .select(*batch.columns)
+
+
+def read_latest(spark: SparkSession, path: str, written: str | None = None) -> DataFrame | None:
+    """Rows of each batch_id from the newest micro-batch that worked on that batch.
+
+    ``written`` names a table with a row for every batch of every micro-batch. It is needed where a batch may lose
+    all its rows at ``path`` when more of it arrives.
+    """
     t = read_table(spark, path)
     if t is None:
         return None
-    newest = t.groupBy("batch_id").agg(F.max("micro_batch").alias("micro_batch"))
+    newest = (read_table(spark, written) if written else t).groupBy("batch_id").agg(F.max("micro_batch").alias("micro_batch"))
     return t.join(newest, ["batch_id", "micro_batch"], "left_semi").drop("micro_batch")
 
 

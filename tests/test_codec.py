@@ -65,3 +65,22 @@ def test_training_reasons_in_order(spark):
     assert [x["reason"] for x in r] == ["no_features", "bad_length", "no_features", "bad_value", None,
                                         "no_features", "not_json", None, "bad_value"]
     assert r[4]["label"] == 0.0 and r[7]["features"][8] == 9.0
+
+
+def test_text_after_the_object_is_refused(spark):
+    from delayflow.operators import decode
+    # Payloads made up for the test.
+    payloads = {'{"month": 1}': None, '{"month": 1}}': "not_json", '{"month": 1}{"month": 2}': "not_json",
+                '{"month": 1} x}': "not_json", '{"vehicleModel": "a}b"}': None, '{"x": {"y": 1}, "month": 2} ': None}
+    log = spark.createDataFrame([(0, i, 0, p) for i, p in enumerate(payloads)],
+                                "msg_partition int, msg_offset long, batch_id long, payload string")
+    found = {r["msg_offset"]: r["reason"] for r in decode.parse_observations(log).select("msg_offset", "reason").collect()}
+    assert [found[i] for i in range(len(payloads))] == list(payloads.values())
+
+
+def test_quoted_list_is_no_feature_list(spark):
+    from delayflow.operators import decode
+    # Payload made up for the test.
+    log = spark.createDataFrame([(0, 1, 0, '{"label": 1, "features": {"values": "[1,2,3,4,5,6,7,8,9]"}}')],
+                                "msg_partition int, msg_offset long, batch_id long, payload string")
+    assert decode.parse_training(log).first()["reason"] == "no_features"
