@@ -1,23 +1,25 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-Each distinct text is a set of five-word shingles weighted by how often they occur. Shingles arrive at a text's
+Each distinct text is a set of five-word shingles weighted by how often they occur, on a logarithmic scale so that a
+phrase repeated a thousand times doesn't drown the rest of the text. Shingles arrive at a text's
 registers in a Poisson process whose rate is their weight; a register keeps the first to arrive. Two texts agree in
 a register with the probability Jaccard similarity of their weighted shingles. A shingle whose next arrival comes
 later than every register's first is done, so most take one step.
 
-Texts that agree in a whole band of registers are compared in full. Within a band's bucket every text is compared
-with one hub, not with all others. As long as buckets hold texts of different classes, these meet further hubs, chosen
-anew each time, until a turn finds no new link. The number of comparisons thus grows with the number of texts, however
-large a group is.
+Texts that agree in a whole band of registers may be similar. Within a band's bucket every text meets one hub, not
+all others. As long as buckets hold texts of different classes, these meet further hubs, chosen anew each time, until a
+turn finds no new link. The number of comparisons thus grows with the number of texts, however large a group is.
+
+One bit of each register makes a short sketch. Two texts are compared in full only if their sketches agree well enough,
+so texts that merely share a common passage cost next to nothing.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from delayflow.llm.components import connected_components
 from delayflow.llm.lineage import stored
@@ -27,6 +29,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 HUBS = 8
 BANDS, ROWS = 30, 5  # texts of similarity 0.8 share a band with probability 0.99999
+SKETCH = "struct<x: long, y: long, z: long>"  # one bit for each of the 150 registers
+# Registers that differ do so in their bit half of the time. Texts of similarity 0.8 differ in 15 bits, and in more
+# than 30 with probability 0.0001.
+SKETCH_BITS = 30
 
 
 def weighted(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +48,8 @@ def weighted(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def signatures(found: Words, registers: int) -> np.ndarray:
     """ProbMinHash signatures, one row per text; a text without shingles gets zeros."""
-    owner, element, weight = weighted(found)
+    owner, element, count = weighted(found)
+    weight = 1 + np.log(count)
     n = len(found.offsets) - 1
     first = np.full(n * registers, np.inf)
     holder = np.zeros(n * registers, np.uint64)
@@ -60,63 +67,81 @@ def signatures(found: Words, registers: int) -> np.ndarray:
     return holder.reshape(n, registers)
 
 
-def _bands(batches):
+def sketches(sign: np.ndarray) -> pa.StructArray:
+    """The lowest bit of each register, packed into three integers a text."""
+    bits = np.zeros((len(sign), 24), np.uint8)
+    packed = np.packbits((sign & np.uint64(1)).astype(bool), axis=1)
+    bits[:, :packed.shape[1]] = packed
+    return pa.StructArray.from_arrays([pa.array(x) for x in bits.view(np.int64).T.copy()], ["x", "y", "z"])
+
+
+def _sign(batches):
     for batch in batches:
         for part in slices(batch, "text"):
             found = shingles(word_hashes(part.column("text")), SHINGLE_WORDS)
-            sign = signatures(found, BANDS * ROWS).reshape(-1, BANDS, ROWS)
-            bands = np.zeros(sign.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for row in range(ROWS):
-                bands = mix(bands + sign[:, :, row])
             some = np.flatnonzero(np.diff(found.offsets))
+            sign = signatures(found, BANDS * ROWS)[some]
+            bands = np.zeros((len(some), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+            for row in range(ROWS):
+                bands = mix(bands + sign.reshape(-1, BANDS, ROWS)[:, :, row])
             yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(some)),
+                [part.column("key").take(pa.array(some)), sketches(sign),
                  pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * BANDS,
-                                          pa.array(bands[some].view(np.int64).ravel()))], ["key", "bands"])
+                                          pa.array(bands.view(np.int64).ravel()))], ["key", "sketch", "bands"])
+
 
+def _alike(left: Column, right: Column) -> Column:
+    """Whether two sketches differ in few enough bits for their texts to be worth comparing."""
+    return sum(F.bit_count(left[part].bitwiseXOR(right[part])) for part in ("x", "y", "z")) <= SKETCH_BITS
 
-@F.arrow_udf(DoubleType())
-def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Jaccard similarity of the distinct shingles of two texts."""
-    out = []
-    for part in slices(pa.RecordBatch.from_arrays([left, right], ["left", "right"]), "left"):
-        both = [weighted(shingles(word_hashes(part.column(side)), SHINGLE_WORDS))[:2] for side in ("left", "right")]
-        owner, element = (np.concatenate([both[0][i], both[1][i]]) for i in (0, 1))
-        order = np.lexsort((element, owner))
-        owner, element = owner[order], element[order]
-        twice = (owner[1:] == owner[:-1]) & (element[1:] == element[:-1])
-        common = np.bincount(owner[1:][twice], minlength=len(part))
-        out.append(common / np.maximum(np.bincount(owner, minlength=len(part)) - common, 1))
-    return pa.array(np.concatenate(out) if out else np.zeros(0))
+
+def _sets(batches):
+    """The distinct shingles of each text, as 32-bit numbers: enough to tell the shingles of two texts apart."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            owner, element, _ = weighted(shingles(word_hashes(part.column("text")), SHINGLE_WORDS))
+            offsets = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(offsets, pa.array(element.astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([part.column("key"), sets], ["key", "shingles"])
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose texts are similar enough."""
-    left = texts.select(F.col("key").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("key").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similarity("left", "right") >= SIMILARITY).select("a", "b")
+    """Those of the pairs ``a``, ``b`` whose texts are similar enough. Only texts that a pair names are moved."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    compared = stored(texts.join(named, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
+                      .mapInArrow(_sets, "key binary, shingles array<int>"))
+    left = compared.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
+    right = compared.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
+    common = F.size(F.array_intersect("left", "right"))
+    either = F.size("left") + F.size("right") - common
+    return pairs.join(left, "a").join(right, "b").where(common >= SIMILARITY * either).select("a", "b")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` from each text's ``key`` and the ``hubs`` it meets."""
+    return met.select("key", F.explode("hubs").alias("hub")) \
+        .select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct()
 
 
 def _across(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of texts that share a bucket but not yet a class, a bounded number for each text and bucket.
+    """Pairs of texts with like sketches that share a bucket but not yet a class, a bounded number for each text and
+    bucket.
 
     Each text meets several hubs of the bucket's largest class and one of several other classes, chosen anew in
     every turn.
     """
     placed = members.join(classes.withColumnRenamed("node", "key"), "key", "left") \
-        .select("band", "key", F.coalesce("root", "key").alias("root"))
+        .select("band", "key", "sketch", F.coalesce("root", "key").alias("root"))
     parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.array(*[
-        F.min_by("key", F.xxhash64(F.lit(turn), F.lit(seed), "key")) for seed in range(HUBS)]).alias("hubs"))
-    others = [F.min_by(F.struct("root", F.get("hubs", F.lit(seed)).alias("hub")),
-                       F.xxhash64(F.lit(turn), F.lit(seed), "root")) for seed in range(HUBS // 2)]
-    main = F.max_by(F.struct("root", "hubs"), F.struct("n", "root"))
-    split = parts.groupBy("band").agg(main.alias("main"), F.array(*others).alias("others"),
-                                      F.count(F.lit(1)).alias("n")).where("n > 1") \
-        .select("band", F.concat(F.transform("main.hubs", lambda hub: F.struct(F.col("main.root"), hub.alias("hub"))),
-                                 "others").alias("hubs"))
-    return placed.join(split, "band").select("key", "root", F.explode(F.array_distinct("hubs")).alias("other")) \
-        .where("root <> other.root") \
-        .select(F.greatest("key", "other.hub").alias("a"), F.least("key", "other.hub").alias("b")).distinct()
+        F.min_by(F.struct("root", "key", "sketch"), F.xxhash64(F.lit(turn), F.lit(seed), "key"))
+        for seed in range(HUBS)]).alias("hubs"))
+    others = [F.min_by(F.get("hubs", F.lit(seed)), F.xxhash64(F.lit(turn), F.lit(seed), "root"))
+              for seed in range(HUBS // 2)]
+    split = parts.groupBy("band").agg(F.max_by("hubs", F.struct("n", "root")).alias("main"),
+                                      F.array(*others).alias("others"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select("band", F.array_distinct(F.concat("main", "others")).alias("hubs"))
+    near = F.filter("hubs", lambda hub: (hub["root"] != F.col("root")) & _alike(hub["sketch"], F.col("sketch")))
+    return _pairs(placed.join(split, "band").select("key", F.transform(near, lambda hub: hub["key"]).alias("hubs")))
 
 
 def duplicate_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -129,25 +154,24 @@ def duplicate_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.unhex(F.md5(text)).alias("key"))
     texts = rows.select("key", "text").where("key is not null")
-    nodes = texts.mapInArrow(_bands, "key binary, bands array<long>").groupBy("key") \
-        .agg(F.any_value("bands").alias("bands"))
-    members = stored(nodes.select("key", F.explode("bands").alias("band")))
-    hubs = members.groupBy("band").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    first = stored(members.join(hubs, "band").where("key <> hub")
-                   .select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct())
-    named = first.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    compared = stored(texts.join(named, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text")))
-    links = stored(_similar(first, compared))
+    nodes = stored(texts.mapInArrow(_sign, f"key binary, sketch {SKETCH}, bands array<long>").groupBy("key")
+                   .agg(F.any_value(F.struct("sketch", "bands")).alias("found")).select("key", "found.*"))
+    members = nodes.select("key", "sketch", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = stored(members.join(buckets, "band"))
+
+    hubs = shared.groupBy("band").agg(F.min(F.struct("key", "sketch")).alias("hub"))
+    met = shared.join(hubs, "band").where("key <> hub.key").where(_alike(F.col("hub.sketch"), F.col("sketch")))
+    pairs = stored(_pairs(met.select("key", F.array("hub.key").alias("hubs"))))
+    tried, links, turn = pairs, stored(_similar(pairs, texts)), 0
     classes = connected_components(links)
-
-    shared = members.join(hubs.select("band"), "band")
-    before, turn = None, 0
-    while (now := classes.select("root").distinct().count()) != before:
-        before, turn = now, turn + 1
-        new = stored(_similar(_across(shared, classes, turn).join(first, ["a", "b"], "left_anti"), compared))
+    while True:
+        turn += 1
+        pairs = stored(_across(shared, classes, turn).join(tried, ["a", "b"], "left_anti"))
+        new = stored(_similar(pairs, texts))
         if new.isEmpty():
             break
-        links = stored(links.unionByName(new).distinct())
+        tried, links = tried.unionByName(pairs), links.unionByName(new)
         classes = connected_components(links)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
