@@ -105,11 +105,8 @@ def _sets(batches):
             yield pa.RecordBatch.from_arrays([part.column("key"), sets], ["key", "shingles"])
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose texts are similar enough. Only texts that a pair names are moved."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    compared = stored(texts.join(named, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
-                      .mapInArrow(_sets, "key binary, shingles array<int>"))
+def _similar(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose texts are similar enough."""
     left = compared.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
     right = compared.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -132,16 +129,19 @@ def _across(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     """
     placed = members.join(classes.withColumnRenamed("node", "key"), "key", "left") \
         .select("band", "key", "sketch", F.coalesce("root", "key").alias("root"))
-    parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.array(*[
-        F.min_by(F.struct("root", "key", "sketch"), F.xxhash64(F.lit(turn), F.lit(seed), "key"))
-        for seed in range(HUBS)]).alias("hubs"))
-    others = [F.min_by(F.get("hubs", F.lit(seed)), F.xxhash64(F.lit(turn), F.lit(seed), "root"))
+    sizes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
+                                      F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "main")
+    unsettled = placed.join(mixed, "band")
+    hub, in_main = F.struct("root", "key", "sketch"), F.col("root") == F.col("main")
+    main = [F.min_by(F.when(in_main, hub), F.when(in_main, F.xxhash64(F.lit(turn), F.lit(seed), "key")))
+            for seed in range(HUBS)]
+    others = [F.min_by(F.when(~in_main, hub), F.when(~in_main, F.xxhash64(F.lit(turn), F.lit(seed), "root")))
               for seed in range(HUBS // 2)]
-    split = parts.groupBy("band").agg(F.max_by("hubs", F.struct("n", "root")).alias("main"),
-                                      F.array(*others).alias("others"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").select("band", F.array_distinct(F.concat("main", "others")).alias("hubs"))
+    hubs = unsettled.groupBy("band").agg(F.array(*main, *others).alias("hubs")) \
+        .select("band", F.array_distinct("hubs").alias("hubs"))
     near = F.filter("hubs", lambda hub: (hub["root"] != F.col("root")) & _alike(hub["sketch"], F.col("sketch")))
-    return _pairs(placed.join(split, "band").select("key", F.transform(near, lambda hub: hub["key"]).alias("hubs")))
+    return _pairs(unsettled.join(hubs, "band").select("key", F.transform(near, lambda hub: hub["key"]).alias("hubs")))
 
 
 def duplicate_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -156,19 +156,21 @@ def duplicate_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     texts = rows.select("key", "text").where("key is not null")
     nodes = stored(texts.mapInArrow(_sign, f"key binary, sketch {SKETCH}, bands array<long>").groupBy("key")
                    .agg(F.any_value(F.struct("sketch", "bands")).alias("found")).select("key", "found.*"))
-    members = nodes.select("key", "sketch", F.explode("bands").alias("band"))
+    members = nodes.select("key", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    shared = stored(members.join(buckets, "band"))
+    shared = stored(members.join(buckets, "band").join(nodes.select("key", "sketch"), "key"))
+    compared = stored(texts.join(shared.select("key").distinct(), "key", "left_semi").groupBy("key")
+                      .agg(F.any_value("text").alias("text")).mapInArrow(_sets, "key binary, shingles array<int>"))
 
     hubs = shared.groupBy("band").agg(F.min(F.struct("key", "sketch")).alias("hub"))
     met = shared.join(hubs, "band").where("key <> hub.key").where(_alike(F.col("hub.sketch"), F.col("sketch")))
     pairs = stored(_pairs(met.select("key", F.array("hub.key").alias("hubs"))))
-    tried, links, turn = pairs, stored(_similar(pairs, texts)), 0
+    tried, links, turn = pairs, stored(_similar(pairs, compared)), 0
     classes = connected_components(links)
     while True:
         turn += 1
         pairs = stored(_across(shared, classes, turn).join(tried, ["a", "b"], "left_anti"))
-        new = stored(_similar(pairs, texts))
+        new = stored(_similar(pairs, compared))
         if new.isEmpty():
             break
         tried, links = tried.unionByName(pairs), links.unionByName(new)
