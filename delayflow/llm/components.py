@@ -36,3 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def merge_components(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``classes`` (``node``, ``root``) after further ``links`` (``a``, ``b``).
+
+    Only the components that the links join are worked out anew, as a graph of their roots; nodes without a component
+    come in as their own.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    added = ends.join(classes, "node", "left_anti").select("node", F.col("node").alias("root"))
+    known = stored(classes.unionByName(added))
+    between = links.join(known.toDF("a", "from"), "a").join(known.toDF("b", "to"), "b") \
+        .select(F.col("from").alias("a"), F.col("to").alias("b"))
+    moved = connected_components(between).toDF("root", "new")
+    return stored(known.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")))

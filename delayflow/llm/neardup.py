@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.llm.components import connected_components
+from delayflow.llm.components import connected_components, merge_components
 from delayflow.llm.lineage import stored
 from delayflow.llm.textarrays import Words, mix, shingles, slices, word_hashes
 
@@ -174,7 +174,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         if new.isEmpty():
             break
         tried, links = tried.unionByName(pairs), links.unionByName(new)
-        classes = connected_components(links)
+        classes = merge_components(classes, new)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     found = classes.withColumnRenamed("node", "key").join(degree, "key")
