@@ -13,6 +13,13 @@ def _with_least(edges: DataFrame) -> DataFrame:
     return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each component is a star: every node has one root at most, and no root has another."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("times")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("times")).distinct())
+    return ends.groupBy("node").agg(F.sum("times").alias("times")).where("times > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the least node of its component) for every node that an edge ``a``, ``b`` names.
 
@@ -22,18 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct())
-    seen = None
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
         small = _with_least(large.distinct())
         edges = stored(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                                       F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
                                     .alias("edge")).select("edge.*").where("a <> b").distinct())
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == seen:
-            break
-        seen = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
