@@ -23,10 +23,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates, the one with the least id."""
-    kept = neardup.duplicate_classes(docs, "doc_id", "text").where("kept").select("doc_id").distinct()
-    matched = docs.alias("docs").join(kept.alias("kept"), F.expr("docs.doc_id <=> kept.doc_id"), "left_semi")
-    return matched.dropDuplicates(["doc_id"])
+    """Keep one document of each class of near-duplicates, the one with the least id; of repeated ids, any one of it.
+
+    Documents are told apart by their texts, so ids may be missing or repeated. Null texts are all kept.
+    """
+    keyed = docs.withColumns({"_key": F.unhex(F.md5("text")), "_row": F.xxhash64(*docs.columns)})
+    texts = keyed.where("_key is not null")
+    classes = neardup.text_classes(texts.select(F.col("_key").alias("key"), "text")).select("key", "root")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("row"), "key"))
+    kept = texts.select(F.col("_key").alias("key"), "doc_id", "_row").join(classes, "key", "left") \
+        .groupBy(F.coalesce("root", "key").alias("root")).agg(least.alias("kept")).select("kept.*")
+    same = F.expr("docs._key = kept.key and docs._row = kept.row and docs.doc_id <=> kept.doc_id")
+    one = texts.alias("docs").join(kept.alias("kept"), same, "left_semi").dropDuplicates(["_key"])
+    return one.unionByName(keyed.where("_key is null")).drop("_key", "_row")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
