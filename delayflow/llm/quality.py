@@ -61,41 +61,52 @@ def text_counts(docs: DataFrame, text: str) -> DataFrame:
 
 
 def normalised_lines(text: Column) -> Column:
-    """Each distinct line of a text as (hash, n_words), without regard to case, digits and blanks at its ends."""
+    """Each line of a text as (hash, n_words, place from 1), without regard to case, digits and blanks at its ends."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[0-9]+", "0")
-    lines = F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
-    return F.transform(lines, lambda line: F.struct(
-        F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("n_words")))
+    lines = F.transform(F.split(plain, "\n"), lambda line, i: F.struct(F.trim(line).alias("line"), (i + 1).alias("at")))
+    return F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(
+        F.xxhash64(x["line"]).alias("line"), F.size(F.split(x["line"], " ")).alias("n_words"), x["at"].alias("at")))
 
 
-def judge(docs: DataFrame, doc_id: str, text: str, host: str, most_documents: int = 50, most_share: float = 0.005,
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places`` (from 1, ascending): the stretches between them, joined."""
+    def stretches(lines: Column, edges: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(edges) - 1), lambda i: F.slice(
+            lines, F.get(edges, i - 1) + 1, F.get(edges, i) - F.get(edges, i - 1) - 1))
+
+    return bind(F.split(text, "\n"), lambda lines: F.array_join(F.flatten(bind(
+        F.concat(F.array(F.lit(0)), places, F.array(F.size(lines) + 1)), lambda edges: stretches(lines, edges))), "\n"))
+
+
+def judge(docs: DataFrame, doc_id: str, text: str, host: str, most_documents: int = 6,
           least_left: float = 0.3) -> DataFrame:
     """Counts and verdict for every row: ``kept`` is false if the counts fail or shared lines leave too little.
 
-    A line is shared if more than ``most_documents`` distinct texts of its host and more than ``most_share`` of them
-    have it. A document is depleted if less than ``least_left`` of its words stand in other lines. Copies of one
-    text within a host count as one document. A null host is a host of its own; a null text has no lines and fails.
+    A line is shared if more than ``most_documents`` documents of its host have it, however large the host is; copies
+    of one text count each. ``kept_text`` is the text without its shared lines. A document is depleted if less than
+    ``least_left`` of its words stand in other lines. A null host is a host of its own; a null text has no lines and fails.
     Every row gets exactly one row, repeated ids included.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(host), F.lit("")).alias("host"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = rows.withColumn("key", F.unhex(F.md5("text")))
     texts = keyed.select("host", "key", normalised_lines(F.col("text")).alias("lines")) \
-        .groupBy("host", "key").agg(F.any_value("lines").alias("lines"))
+        .groupBy("host", "key").agg(F.any_value("lines").alias("lines"), F.count(F.lit(1)).alias("n"))
     lines = texts.select("host", "key", F.inline("lines"))
-    sizes = texts.groupBy("host").agg(F.count(F.lit(1)).alias("n_texts"))
-    shared = texts.select("host", F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")) \
-        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_documents) \
-        .join(sizes, "host").where(F.col("n") > most_share * F.col("n_texts")).select("host", "line")
-    removed = lines.join(shared, ["host", "line"]).groupBy("host", "key").agg(F.sum("n_words").alias("n_shared_words"))
-    judged = text_counts(keyed, "text").drop("text").join(removed, ["host", "key"], "left") \
-        .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)).cast("long"))
+    shared = texts.select("host", "n", F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")) \
+        .groupBy("host", "line").agg(F.sum("n").alias("n")).where(F.col("n") > most_documents).select("host", "line")
+    removed = lines.join(shared, ["host", "line"]).groupBy("host", "key").agg(
+        F.sum("n_words").alias("n_shared_words"), F.sort_array(F.collect_list("at")).alias("places"))
+    judged = text_counts(keyed, "text").join(removed, ["host", "key"], "left") \
+        .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)).cast("long")) \
+        .withColumn("kept_text", F.when(F.col("places").isNull(), F.col("text"))
+                    .otherwise(without_lines(F.col("text"), F.col("places"))))
     left = F.col("n_words") - F.col("n_shared_words") >= least_left * F.col("n_words")
-    return judged.withColumn("kept", ~F.col("base_failed") & left).drop("host", "key")
+    return judged.withColumn("kept", ~F.col("base_failed") & left).drop("host", "key", "text", "places")
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:
-    """Counts and verdict for every document; its source is the host."""
+    """Counts, verdict and text without shared lines for every document; its source is the host."""
     return judge(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text", "source") \
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                "n_shared_words")
+                "n_shared_words", "kept_text")

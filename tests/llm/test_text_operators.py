@@ -141,6 +141,19 @@ def test_lines_shared_across_a_host_deplete_documents(spark):
     assert found[3,]["n_shared_words"] == 90
 
 
+def test_shared_lines_go_on_hosts_of_any_size(spark):
+    own = "\n".join(" ".join(f"w{chr(97 + k)}{chr(97 + j)}" for k in range(20)) for j in range(4))
+    rows = [(i, f"Page {i} of this site\n{own.replace('w', 'x' * i + 'y')}\n\nAll pages\nlast{'z' * i}", "small")
+            for i in range(8)]
+    rows += [(100 + i, "the same page\ncopied", "copies") for i in range(7)]
+    rows += [(1000 + i, ("rare notice\n" if i < 7 else "") + "q" * (i + 1), "large") for i in range(2000)]
+    found = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                                "doc_id", "text", "source"))
+    assert found[3,]["kept_text"] == own.replace("w", "xxxy") + "\n\nlastzzz" and found[3,]["kept"]
+    assert found[100,]["kept_text"] == "" and found[100,]["n_shared_words"] == 4
+    assert found[1002,]["kept_text"] == "qqq" and found[1010,]["kept_text"] == "q" * 11
+
+
 def test_shards_are_even_and_gapless(docs, corpus):
     found = ring.assign_shards(docs, "doc_id", 7).collect()
     slots = {s: sorted(r["slot"] for r in found if r["shard"] == s) for s in range(7)}
