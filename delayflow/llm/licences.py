@@ -18,7 +18,25 @@ from pyspark.sql import functions as F
 COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
-# Notices by which texts state their licence, by SPDX identifier.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+       "the following conditions are met")
+BSD_CLAUSES = (BSD + ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions "
+               "and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+               "notice, this list of conditions and the following disclaimer in the documentation and/or other "
+               "materials provided with the distribution.")
+MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+       "documentation files (the \"Software\"), to deal in the Software without restriction")
+
+
+def gnu(name: str, version: str) -> list[str]:
+    """The short and the long notice of a GNU licence."""
+    return [f"This work is licensed under the GNU {name}, version {version}",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{name} as published by the Free Software Foundation, either version {version} of the License"]
+
+
+# Notices by which texts state their licence, by SPDX identifier. Where licences share their opening, the fullest notice
+# of a place tells them apart.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -28,18 +46,28 @@ NOTICES = {
     ],
     "MIT": [
         "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
+        MIT,
+        MIT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject "
+        "to the following conditions: The above copyright notice and this permission notice shall be included in all "
+        "copies or substantial portions of the Software.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    "GPL-2.0": gnu("General Public License", "2"),
+    "GPL-3.0": gnu("General Public License", "3"),
+    "LGPL-2.1": gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": gnu("Lesser General Public License", "3"),
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", BSD_CLAUSES],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+        "Licensed under the BSD 3-Clause License",
+        BSD_CLAUSES + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission.",
     ],
+    "LicenseRef-BSD": [BSD],  # its clauses are missing, so it may be either
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],

@@ -228,6 +228,18 @@ def test_licence_notices(spark):
     assert [found[i,]["licences"] for i in range(6)] == [["MIT"], ["Apache-2.0"], [], [], [], ["GPL-3.0"]]
 
 
+def test_licences_that_share_their_opening(spark):
+    three = licences.NOTICES["BSD-3-Clause"][1]
+    texts = {"Words. All rights reserved.": "LicenseRef-All-Rights-Reserved", licences.BSD_CLAUSES: "BSD-2-Clause",
+             three: "BSD-3-Clause", licences.BSD + ".": "LicenseRef-BSD", licences.NOTICES["MIT"][2]: "MIT",
+             **{form: name for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Apache-2.0")
+                for form in licences.NOTICES[name]}}
+    rows = spark.createDataFrame([(i, f"Some text. {t} More text.") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = by_id(licences.scan_licences(rows, "doc_id", "text"))
+    assert [found[i,]["licences"] for i in range(len(texts))] == [[name] for name in texts.values()]
+    assert all(row["notices"][0]["coverage"] == 1 for row in found.values())
+
+
 def test_patience_alignment_keeps_order():
     pairs = licences.align("a b c d e f".split(), "x a c b d d e y f".split())
     assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:])) and len(pairs) == 5
