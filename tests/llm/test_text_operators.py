@@ -259,6 +259,16 @@ def test_leaks_whole_and_paraphrased(spark):
     assert {i: x for i, x in found.items() if x} == {0: [3], 1: [4]} and len(found) == len(texts)
 
 
+def test_leaks_of_items_with_repeated_and_missing_ids(spark):
+    items = [(i, " ".join(f"{name}{k}" for k in range(30))) for i, name in ((0, "qa"), (0, "qb"), (None, "qc"), (None, "qd"))]
+    docs = spark.createDataFrame([(i, f"some words {t} and more") for i, (_, t) in enumerate(items)] +
+                                 [(9, "no item here")] * 50, "doc_id long, text string")
+    bench = spark.createDataFrame(items + items[:1], "item_id long, text string")
+    found = leaks.with_leaks(docs, "text", bench, "item_id", "text")
+    assert {r["doc_id"]: [x["item"] for x in r["leaks"]] for r in found.collect()} == \
+        {0: [0], 1: [0], 2: [None], 3: [None], 9: []}
+
+
 def test_empty_tables(spark, empty):
     bench = spark.createDataFrame([(1, "some words of a test")], "item_id long, text string")
     levels = {"lang": F.col("lang")}
