@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from delayflow.llm.components import connected_components, merge_components
 from delayflow.llm.lineage import stored
-from delayflow.llm.textarrays import Words, mix, shingles, slices, word_hashes
+from delayflow.llm.textarrays import Words, mix, shingles, slices, weighted, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -40,17 +40,6 @@ BLOCK = 512  # texts of a bucket that meet another such block in one piece
 POOL = 4096  # texts of small buckets that are looked at together
 
 
-def weighted(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: text, shingle and number of occurrences, ordered by text."""
-    owner = np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets))
-    order = np.lexsort((found.hashes, owner))
-    owner, hashes = owner[order], found.hashes[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    return owner[first], hashes[first], np.diff(first, append=len(hashes))
-
-
 def signatures(found: Words, registers: int) -> np.ndarray:
     """ProbMinHash signatures, one row per text; a text without shingles gets zeros."""
     owner, element, count = weighted(found)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from delayflow.llm.components import connected_components
 from delayflow.llm.lineage import stored
-from delayflow.llm.textarrays import flat_bytes, mix, slices
+from delayflow.llm.textarrays import flat_bytes, lower_ascii, mix, slices
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -68,7 +68,7 @@ def _fingerprints(batches):
     for batch in batches:
         for part in slices(batch, "text"):
             raw, offsets = flat_bytes(part.column("text"))
-            raw = np.where((raw >= 65) & (raw <= 90), raw | np.uint8(32), raw)
+            raw = lower_ascii(raw)
             prints = np.fromiter((fingerprint(raw[a:b]) for a, b in zip(offsets, offsets[1:])), np.uint64, len(part))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))],
                                              ["doc_id", "print"])

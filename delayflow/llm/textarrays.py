@@ -97,9 +97,18 @@ def word_bytes() -> np.ndarray:
     return table
 
 
-def word_hashes(texts: pa.Array) -> Words:
-    """Hash each word of each text, in order, without regard to case."""
-    raw, offsets = flat_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
+def lower_ascii(raw: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z, and no other letters, in lower case."""
+    return np.where((raw >= 65) & (raw <= 90), raw | np.uint8(32), raw)
+
+
+def word_hashes(texts: pa.Array, ascii_case: bool = False) -> Words:
+    """Hash each word of each text, in order, without regard to case; with ``ascii_case``, only A-Z have one."""
+    if ascii_case:
+        raw, offsets = flat_bytes(texts)
+        raw = lower_ascii(raw)
+    else:
+        raw, offsets = flat_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
     inside = np.zeros(len(raw) + 2, bool)
     inside[1:-1] = word_bytes()[raw]
     first = inside[1:-1] & ~inside[:-2]
@@ -124,3 +133,14 @@ def shingles(words: Words, size: int) -> Words:
     keep = (left >= size) | ((place == 0) & (counts[owner] > 0))
     kept = np.cumsum(np.concatenate([[0], keep]))
     return Words(mix(total[keep]), kept[words.offsets])
+
+
+def weighted(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words or shingles of each text: text, hash and number of occurrences, ordered by text and hash."""
+    owner = np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets))
+    order = np.lexsort((found.hashes, owner))
+    owner, hashes = owner[order], found.hashes[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(new)
+    return owner[first], hashes[first], np.diff(first, append=len(hashes))
