@@ -135,7 +135,7 @@ def build_index(docs: DataFrame, doc_id: str, text: str, folder: str) -> Index:
     texts = spark.read.parquet(f"{folder}/vectors")
     n_texts, n_terms = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     schema = CELLS.format(doc_id=docs.schema[doc_id].dataType.simpleString())
-    order = ["likeness", F.xxhash64("terms")]
+    order = ["likeness", F.xxhash64("terms"), "id"]
     texts.repartitionByRange(*order).sortWithinPartitions(*order) \
         .select("id", "n", "terms", "counts").mapInArrow(_cells(n_texts, n_terms), schema) \
         .write.partitionBy("turn").parquet(f"{folder}/cells")
