@@ -25,30 +25,33 @@ from delayflow.functions.features import dot, squared_error
 from delayflow.functions.split import is_train, point_split_key
 from delayflow.operators import decode, online
 from delayflow.sources import tables
-from delayflow.streaming.sinks import read_latest, whole_batches, write_micro_batch
+from delayflow.streaming import merged
+from delayflow.streaming.sinks import newest_since, whole_batches, write_micro_batch
 
 DIM = 9
 POINT_SCHEMA = "msg_partition int, msg_offset bigint, label double, features array<double>, is_train boolean, " \
                "batch_id bigint"
-SNAPSHOT_SCHEMA = "weights array<double>, n_train bigint, batch_id bigint"
+STATES = "batch_id bigint, weights array<double>, n_train bigint, micro_batch bigint"
 
 
-def _start_state(spark: SparkSession, out_dir: str, first_batch: int) -> tuple[list[float] | None, int]:
-    snaps = read_latest(spark, f"{out_dir}/snapshots")
-    if snaps is None:
-        return None, 0
-    row = snaps.where(F.col("batch_id") < F.lit(first_batch)) \
-        .agg(F.max_by(F.struct("weights", "n_train"), F.col("batch_id")).alias("s")).first()
-    if row is None or row["s"] is None:
+def _newest_snapshots(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_id").agg(F.max_by(F.struct("weights", "n_train", "micro_batch"), "micro_batch").alias("s")) \
+        .select("batch_id", "s.*")
+
+
+def _start_state(spark: SparkSession, out_dir: str, first_batch: int, epoch: int) -> tuple[list[float] | None, int]:
+    """Weights and training points before ``first_batch``, from the newest snapshot of the batch before it."""
+    earlier = merged.read_until(spark, f"{out_dir}/states", STATES, epoch - 1).where(F.col("batch_id") < first_batch)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    if last is None:
         return None, 0
-    return list(row["s"]["weights"]), int(row["s"]["n_train"])
+    state = _newest_snapshots(earlier.where(F.col("batch_id") == last)).first()
+    return list(state["weights"]), int(state["n_train"])
 
 
 def learn_micro_batch(batch: DataFrame, out_dir: str, epoch: int,
                       on_sink: Callable[[str], None] | None = None) -> None:
     """Train on one micro-batch of landed training messages and replace its outputs."""
-    if batch.isEmpty():
-        return
     spark = batch.sparkSession
     parsed = decode.parse_training(whole_batches(
         batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch)) \
@@ -65,9 +68,10 @@ def learn_micro_batch(batch: DataFrame, out_dir: str, epoch: int,
     finally:
         parsed.unpersist()
     if first is None:
+        merged.write_part(spark.createDataFrame([], STATES), f"{out_dir}/states", STATES, epoch, _newest_snapshots)
         return
-    w0, n0 = _start_state(spark, out_dir, first)
-    stored = read_latest(spark, f"{out_dir}/points").where(F.col("batch_id") >= F.lit(first))
+    w0, n0 = _start_state(spark, out_dir, first, epoch)
+    stored = newest_since(spark, f"{out_dir}/points", f"{out_dir}/landed", POINT_SCHEMA, first, epoch)
     scan = online.sgd_scan_exact(
         online.batch_moments(stored, online.design_columns(F.col("features"), DIM, None, False), F.col("is_train")),
         DIM, settings.STEP_SIZE, w0, n0).persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,6 +90,8 @@ def learn_micro_batch(batch: DataFrame, out_dir: str, epoch: int,
         snaps = good.where(F.col("n") > 0).select("batch_id", F.col("w").alias("weights"),
                                                   F.col("n_cum").alias("n_train"))
         write_micro_batch(snaps, f"{out_dir}/snapshots", epoch)
+        merged.write_part(snaps.withColumn("micro_batch", F.lit(epoch).cast("bigint")), f"{out_dir}/states", STATES, epoch,
+                          _newest_snapshots)
         if on_sink:
             on_sink("snapshots")
     finally:
@@ -124,8 +130,6 @@ def start_training_decoder(spark: SparkSession, source: str, out_dir: str, check
         reader = reader.option("pathGlobFilter", glob)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         parsed = decode.parse_training(whole_batches(
             batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch_id))
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)

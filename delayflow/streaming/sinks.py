@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from delayflow.streaming import merged
+
 BATCHES_PER_RANGE = 1000
+LANDED_IN = "batch_id bigint, micro_batch bigint"
 
 
 def write_micro_batch(df: DataFrame, path: str, epoch: int) -> None:
@@ -45,14 +48,34 @@ def whole_batches(batch: DataFrame, path: str, epoch: int) -> DataFrame:
     """All messages landed so far of every batch_id in this micro-batch.
 
     A landing batch may arrive in several micro-batches. The messages are kept at ``path``, so that each micro-batch
-    can work out its landing batches from the beginning and replace what an earlier one made of a part.
+    can work out its landing batches from the beginning and replace what an earlier one made of a part. An index says
+    which micro-batches brought messages of which batch_ids, so only these are read again, however long the stream has
+    been running. A landing batch is ten seconds of arrivals, so they are few.
     """
+    spark = batch.sparkSession
     write_micro_batch(batch.sortWithinPartitions("batch_id"), path, epoch)
-    landed = read_table(batch.sparkSession, path).where(F.col("micro_batch") <= epoch)
-    touched = landed.where(F.col("micro_batch") == epoch).select("batch_id").distinct()
-    first, last = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-    return landed.where(F.col("batch_id").between(first, last)).join(touched, "batch_id", "left_semi") \
-        .select(*batch.columns)
+    landed = spark.read.schema(batch.schema).parquet(f"{path}/micro_batch={epoch}")
+    touched = landed.select("batch_id").distinct()
+    before = merged.read_until(spark, f"{path}_index", LANDED_IN, epoch - 1).join(touched, "batch_id", "left_semi") \
+        .select("micro_batch").distinct().collect()
+    merged.write_part(touched.withColumn("micro_batch", F.lit(epoch).cast("bigint")), f"{path}_index", LANDED_IN, epoch)
+    if not before:
+        return landed
+    earlier = spark.read.schema(batch.schema).parquet(*[f"{path}/micro_batch={row[0]}" for row in before])
+    return landed.unionByName(earlier.join(touched, "batch_id", "left_semi"))
+
+
+def newest_since(spark: SparkSession, path: str, landed: str, schema: str, first: int, epoch: int) -> DataFrame:
+    """Rows at ``path`` of each batch_id from ``first`` on, from the newest micro-batch up to ``epoch`` that brought it.
+
+    ``landed`` is where ``whole_batches`` keeps the messages. Only micro-batches with such rows are read.
+    """
+    newest = merged.read_until(spark, f"{landed}_index", LANDED_IN, epoch).where(F.col("batch_id") >= first) \
+        .groupBy("batch_id").agg(F.max("micro_batch").alias("micro_batch"))
+    held_in = [row[0] for row in newest.select("micro_batch").distinct().collect()]
+    rows = spark.read.schema(f"{schema}, micro_batch bigint").option("basePath", path) \
+        .parquet(*[f"{path}/micro_batch={number}" for number in held_in])
+    return rows.join(newest, ["batch_id", "micro_batch"], "left_semi").drop("micro_batch")
 
 
 def read_latest(spark: SparkSession, path: str, written: str | None = None) -> DataFrame | None:
