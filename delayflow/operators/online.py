@@ -27,15 +27,19 @@ from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_right
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
 
 from delayflow import settings
+from delayflow.session import written
 
 # The per-chunk functions below run in Python workers; shipping this module's code with them means
 # executors need no installed copy of the package.
@@ -43,6 +47,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # At most this many per-batch rows go to one task, and at most this many chunks are folded in one task.
 MAX_GROUP_ROWS = 50_000
+SCAN = "batch_id bigint, n bigint, n_cum bigint, w array<double>, finite boolean"
 
 
 def design_columns(features: Column, dim: int, scaler: list[tuple[float, float]] | None,
@@ -145,35 +150,38 @@ def _replay_chunk(d: int, step: float):
     return replay
 
 
-def sgd_scan(moments: DataFrame, dim: int, step: float = settings.STEP_SIZE,
-             w0: list[float] | None = None, n0: int = 0) -> DataFrame:
+def chunk_cuts(moments: DataFrame) -> list[float]:
+    """Batch ids that cut ``moments`` into chunks of about as many batches each, however the ids are spread."""
+    parallelism = moments.sparkSession.sparkContext.defaultParallelism
+    chunks = max(parallelism * 4, math.ceil(moments.count() / MAX_GROUP_ROWS))
+    if chunks > MAX_GROUP_ROWS:
+        raise ValueError(f"{chunks} chunks exceed the scan's two-level bound")
+    return sorted(set(moments.approxQuantile("batch_id", [i / chunks for i in range(1, chunks)], 0.25 / chunks)))
+
+
+def sgd_scan(moments: DataFrame, dim: int, step: float = settings.STEP_SIZE, w0: list[float] | None = None,
+             n0: int = 0, cuts: list[float] | None = None) -> DataFrame:
     """Weights after every batch of ``moments`` (ascending batch_id), from w0 (zeros by default).
 
     Returns batch_id, n (this batch's training points), n_cum (n0 plus all
     training points so far), w (array<double> of length dim) and finite
     (whether every weight is finite). Batches with n = 0 keep the weights.
     """
-    spark = moments.sparkSession
     w0 = list(w0) if w0 is not None else [0.0] * dim
-    lo, hi = moments.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if lo is None:
-        schema = "batch_id bigint, n bigint, n_cum bigint, w array<double>, finite boolean"
-        return spark.createDataFrame([], schema)
-    span = hi - lo + 1
-    target_chunks = max(spark.sparkContext.defaultParallelism * 4, math.ceil(span / MAX_GROUP_ROWS))
-    width = max(1, math.ceil(span / target_chunks))
-    n_chunks = math.ceil(span / width)
-    if n_chunks > MAX_GROUP_ROWS:
-        raise ValueError(f"batch_id range {span} exceeds the scan's two-level bound")
-    chunked = moments.withColumn("chunk", F.floor((F.col("batch_id") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    splits = [-math.inf, *(chunk_cuts(moments) if cuts is None else cuts), math.inf]
+    if len(splits) > 2:
+        chunked = Bucketizer(splits=splits, inputCol="at", outputCol="bucket") \
+            .transform(moments.withColumn("at", F.col("batch_id").cast("double"))) \
+            .withColumn("chunk", F.col("bucket").cast("bigint")).drop("at", "bucket")
+    else:
+        chunked = moments.withColumn("chunk", F.lit(0).cast("bigint"))
     summary_schema = "chunk bigint, m array<double>, q array<double>, n bigint"
     summaries = chunked.groupBy("chunk").applyInPandas(_compose_chunk(dim, step), summary_schema)
     starts = summaries.groupBy(F.lit(0).alias("all")).applyInPandas(
         _fold_chunks(dim, w0, n0), "chunk bigint, w_in array<double>, n_in bigint")
-    # At most n_chunks small rows: the join is a broadcast within a proven size bound.
+    # One small row per chunk, MAX_GROUP_ROWS at most: the join is a broadcast within a proven size bound.
     seeded = chunked.join(F.broadcast(starts), "chunk")
-    out_schema = "batch_id bigint, n bigint, n_cum bigint, w array<double>, finite boolean"
-    return seeded.groupBy("chunk").applyInPandas(_replay_chunk(dim, step), out_schema)
+    return seeded.groupBy("chunk").applyInPandas(_replay_chunk(dim, step), SCAN)
 
 
 def sgd_scan_exact(moments: DataFrame, dim: int, step: float = settings.STEP_SIZE,
@@ -186,39 +194,29 @@ def sgd_scan_exact(moments: DataFrame, dim: int, step: float = settings.STEP_SIZ
     rerun from the last finite weights, so the batch where they overflow is
     always reached by stepping from an exact state. Converging models never
     rerun; a diverging one reruns once or a few times.
+
+    The moments, a small row per batch, are written once and read by all steps.
     """
-    pieces = []
-    start_w, start_n, after = w0, n0, None
+    moments = written(moments, "moments")
+    cuts, pieces, after = chunk_cuts(moments), [], None
     for _ in range(max_restarts):
         part = moments if after is None else moments.where(F.col("batch_id") > F.lit(after))
-        scan = sgd_scan(part, dim, step, start_w, start_n).persist()
+        scan = written(sgd_scan(part, dim, step, w0, n0, cuts), "scan")
         bad = first_non_finite(scan)
         if bad is None:
-            pieces.append(scan)
-            break
+            return _united([*pieces, scan])
         last = scan.where((F.col("batch_id") < F.lit(bad)) & F.col("finite")) \
             .agg(F.max_by(F.struct("batch_id", "w", "n_cum"), F.col("batch_id")).alias("s")).first()["s"]
-        first_row = part.agg(F.min("batch_id")).first()[0]
-        confirmed = last is None or _batch_chunk_start(part, bad) <= first_row
-        if confirmed:
-            pieces.append(scan)
-            break
+        first = part.agg(F.min("batch_id")).first()[0]
+        if last is None or bisect_right(cuts, bad) == bisect_right(cuts, first):  # reached from an exact state
+            return _united([*pieces, scan])
         pieces.append(scan.where(F.col("batch_id") <= F.lit(last["batch_id"])))
-        start_w, start_n, after = list(last["w"]), int(last["n_cum"]), last["batch_id"]
-    out = pieces[0]
-    for piece in pieces[1:]:
-        out = out.unionByName(piece)
-    return out
-
-
-def _batch_chunk_start(part: DataFrame, batch: int) -> int:
-    """The first batch_id of the scan chunk that holds ``batch`` (same chunking as ``sgd_scan``)."""
-    spark = part.sparkSession
-    lo, hi = part.agg(F.min("batch_id"), F.max("batch_id")).first()
-    span = hi - lo + 1
-    target_chunks = max(spark.sparkContext.defaultParallelism * 4, math.ceil(span / MAX_GROUP_ROWS))
-    width = max(1, math.ceil(span / target_chunks))
-    return lo + ((batch - lo) // width) * width
+        w0, n0, after = list(last["w"]), int(last["n_cum"]), last["batch_id"]
+    raise RuntimeError(f"the weights after batch {after} are not settled after {max_restarts} restarts")
+
+
+def _united(pieces: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, pieces)
 
 
 def first_non_finite(scan: DataFrame) -> int | None:

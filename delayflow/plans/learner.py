@@ -9,14 +9,17 @@ their own batch's step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayflow import settings
 from delayflow.functions.features import dot, squared_error
 from delayflow.functions.split import is_train, point_split_key
-from delayflow.operators import decode, online, ordered
+from delayflow.operators import decode, late, online, ordered
+from delayflow.session import run_folder, written
 from delayflow.sources import tables
 
 DIM = 9
@@ -90,8 +93,13 @@ def online_scan(split: DataFrame, scaler: list[tuple[float, float]] | None = Non
     return online.sgd_scan_exact(moments, len(design), settings.STEP_SIZE, w0, n0)
 
 
-def _raw_scan(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int | None]:
+def _raw_scan(spark: SparkSession, data_dir: str, keep_points: bool = False) -> tuple[DataFrame, DataFrame, int | None]:
+    """The split points, the raw model's scan and the first batch with non-finite weights.
+
+    ``keep_points`` writes the decoded points, for jobs that go on to score them.
+    """
     split = split_points(points(spark, data_dir))
+    split = written(split, "points") if keep_points else split
     scan = online_scan(split)
     return split, scan, online.first_non_finite(scan)
 
@@ -123,7 +131,7 @@ def predictions_of(split: DataFrame, scan: DataFrame, first_bad: int | None,
 
 def online_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test point's prediction from the raw model, for batches before the weights overflow."""
-    split, scan, first_bad = _raw_scan(spark, data_dir)
+    split, scan, first_bad = _raw_scan(spark, data_dir, keep_points=True)
     return predictions_of(split, scan, first_bad)
 
 
@@ -165,7 +173,7 @@ def weight_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_online_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the standardised model with intercept after each training batch (it converges)."""
-    pts = points(spark, data_dir)
+    pts = written(points(spark, data_dir), "points")
     scaler = scaler_of(pts)
     scan = online_scan(split_points(pts), scaler)
     return scan.where(F.col("n") > 0).select(
@@ -173,6 +181,50 @@ def standardized_online_weights(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("n").alias("n_train"))
 
 
+def learner_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of the standardised model after batches that landed late were folded in at their place.
+
+    The training log is learned first; its scaler stays. Snapshots before the earliest late batch stay as they are, all
+    later ones are worked out anew from there.
+    """
+    folder = run_folder(spark, "learner_late_batches")
+    log = tables.training_messages(spark, data_dir)
+    scaler = scaler_of(decode.decode_training(log))
+    late.fold_in(log, folder, 0, scaler)
+    late.fold_in(tables.training_messages(spark, data_dir, table=tables.LATE_TRAINING_LOG), folder, 1, scaler)
+    return late.read_snapshots(spark, folder)
+
+
+def step_size_search(spark: SparkSession, data_dir: str,
+                     steps: tuple[float, ...] = (0.0001, 0.001, 0.01, 0.1)) -> DataFrame:
+    """Test error of the standardised model for each gradient step, and which step is best.
+
+    Points are read once, into sums per batch. The error of any weights on a batch's test points follows from these
+    sums alone, so every further step costs a scan over one small row per batch.
+    """
+    pts = written(points(spark, data_dir), "points")
+    design = online.design_columns(F.col("features"), DIM, scaler_of(pts), True)
+    split, dim = split_points(pts), len(design)
+    train = written(online.batch_moments(split, design, F.col("is_train")), "moments")
+    test = written(online.batch_moments(split, design, ~F.col("is_train")).join(
+        split.groupBy("batch_id").agg(F.sum(F.when(~F.col("is_train"), F.col("label") * F.col("label"))).alias("yy")),
+        "batch_id").where("n > 0").withColumnRenamed("n", "n_test"), "moments")
+    w = F.col("w")
+    error = F.col("yy") - 2 * sum(w[i] * F.col(f"c_{i}") for i in range(dim)) + sum(
+        (1 if i == j else 2) * w[i] * w[j] * F.col(f"a_{i}_{j}") for i in range(dim) for j in range(i, dim))
+    rows = []
+    for step in steps:
+        scan = online.sgd_scan_exact(train, dim, step).select("batch_id", "w", "finite")
+        finite = F.coalesce(F.bool_and(F.col("finite")), F.lit(True))
+        rows.append(scan.join(test, "batch_id", "left").agg(
+            F.lit(float(step)).alias("step"), F.coalesce(F.sum("n_test"), F.lit(0)).cast("bigint").alias("n_scored"),
+            F.when(finite, F.sum(error) / F.sum("n_test")).alias("mse")))
+    found = reduce(DataFrame.unionByName, rows).withColumn(
+        "mse", F.when(~F.isnan("mse") & (F.abs("mse") < float("inf")), F.greatest("mse", F.lit(0.0))))
+    best = F.min(F.when(F.col("mse").isNotNull(), F.struct("mse", "step"))).over(Window.partitionBy())
+    return found.withColumn("chosen", F.coalesce(best["step"] == F.col("step"), F.lit(False)))
+
+
 def learner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight snapshots one batch run over the whole log gives: one per training batch, n_train cumulative."""
     _, scan, first_bad = _raw_scan(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "delayflow",
@@ -53,3 +53,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; runs never share or delete each other's files."""
     return f"{shared_root(spark)}/delayflow/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in a fresh folder, for results that several steps read."""
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

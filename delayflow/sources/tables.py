@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 OBSERVATION_LOG = "observation_log"
 TRAINING_LOG = "training_log"
+LATE_TRAINING_LOG = "late_training_log"
 REFINED_ARCHIVE = "refined_archive"
 MODEL_SNAPSHOTS = "model_snapshots"
 
@@ -72,10 +73,11 @@ def observation_messages(spark: SparkSession, data_dir: str, columns: list[str]
     return spread(read_table(spark, data_dir, OBSERVATION_LOG, cols), MESSAGE_KEY)
 
 
-def training_messages(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The landed training log (copies included), spread for decoding."""
+def training_messages(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                      table: str = TRAINING_LOG) -> DataFrame:
+    """A landed training log (copies included), spread for decoding."""
     cols = columns or ["msg_partition", "msg_offset", "batch_id", "payload"]
-    return spread(read_table(spark, data_dir, TRAINING_LOG, cols), MESSAGE_KEY)
+    return spread(read_table(spark, data_dir, table, cols), MESSAGE_KEY)
 
 
 def refined_archive(spark: SparkSession, data_dir: str) -> DataFrame:
