@@ -24,13 +24,13 @@ def _parsed_once(messages: DataFrame, keys: list[str], parsed) -> DataFrame:
     return messages.select(*keys, F.inline(F.array(F.struct(parsed.alias(codec.PARSED)))))
 
 
-def parse_observations(messages: DataFrame) -> DataFrame:
-    """Messages with their 18 decoded fields and a reason column (null when accepted).
+def parse_observations(messages: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with their 18 decoded fields and a reason column (null when accepted); ``carried`` columns stay.
 
     The payload is parsed once into a struct of field texts; every check is a
     cast or comparison inside the JVM, so decoding is one narrow projection.
     """
-    keys = ["msg_partition", "msg_offset", "batch_id", "payload"]
+    keys = ["msg_partition", "msg_offset", "batch_id", "payload", *carried]
     parsed = _parsed_once(messages, keys, codec.parse_object(F.col("payload"), codec.OBSERVATION_FIELD_NAMES))
     j = F.col(codec.PARSED)
     values, ok_all = codec.observation_columns(j)
@@ -38,13 +38,14 @@ def parse_observations(messages: DataFrame) -> DataFrame:
     return parsed.select(*keys, *values, reason.alias("reason"))
 
 
-def decode_observations(messages: DataFrame) -> DataFrame:
+def decode_observations(messages: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Accepted observation messages: key columns, batch_id and the 18 typed fields, one row per message.
 
     Landing copies are dropped after decoding, so the shuffle carries typed
     columns rather than raw payloads.
     """
-    accepted = parse_observations(messages).where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS)
+    accepted = parse_observations(messages, carried).where(F.col("reason").isNull()) \
+        .select(*OBSERVATION_COLUMNS, *carried)
     return distinct_messages(accepted)
 
 

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayflow.session import written
+
 MAX_RANGES = 50_000
 
 
@@ -47,3 +49,20 @@ def trailing_sums(df: DataFrame, value_cols: list[str], rows: int, order_col: st
     summed = spread.groupBy("target").agg(*[F.sum(c).alias(f"sum_{c}") for c in value_cols],
                                           F.count(F.lit(1)).alias("n_rows"))
     return indexed.join(summed, indexed["idx"] == summed["target"]).drop("target", "idx")
+
+
+def running_totals(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
+    """For each row, ``before_`` sums of ``value_cols`` over the rows with equal ``keys`` and a smaller ``order_col``.
+
+    ``order_col`` is unique within its keys; there are no nulls in either. Rows are sorted by range, so a key with a large
+    share of all rows is spread over many tasks. Sums run within each task's share; what lies in earlier shares is added
+    from one row for each task and key.
+    """
+    placed = written(df.repartitionByRange(*keys, order_col).withColumn("_task", F.spark_partition_id()), "ordered")
+    shares = placed.groupBy(*keys, "_task").agg(*[F.sum(c).alias(c) for c in value_cols])
+    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shares.select(*keys, "_task", *[F.sum(c).over(earlier).alias(f"_{c}") for c in value_cols])
+    within = Window.partitionBy(*keys, "_task").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.select("*", *[F.sum(c).over(within).alias(f"before_{c}") for c in value_cols])
+    return local.join(offsets, [*keys, "_task"]).select(*df.columns, *[
+        (F.coalesce(f"before_{c}", F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(f"before_{c}") for c in value_cols])

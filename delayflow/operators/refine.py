@@ -91,3 +91,14 @@ def gate(rows: DataFrame, refined: DataFrame, low: float | None = None, high: fl
     broadcast when its measured size allows and splits a skewed batch otherwise.
     """
     return rows.join(published_batches(refined, low, high), "batch_id", "left_semi")
+
+
+def strict(visits: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Refined visits, and the batches that fail because some visit's route or stop id doesn't parse.
+
+    ``failed_batches`` in ``folder`` lists each failed batch with the ids at fault and their number of visits.
+    """
+    report = id_rejects(visits).groupBy("batch_id", "routeId", "stopId", "reason").agg(F.count(F.lit(1)).alias("n_visits"))
+    report.write.parquet(f"{folder}/failed_batches")
+    failed = visits.sparkSession.read.schema(report.schema).parquet(f"{folder}/failed_batches")
+    return refine(visits), failed.select("batch_id").distinct()

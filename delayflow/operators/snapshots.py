@@ -7,10 +7,13 @@ models also carry their fixed scaler (feature_mean, feature_scale) and intercept
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayflow.functions.features import model_feature_columns
+from delayflow.streaming.sinks import read_table
+
+COMPARED = "model_name string, batch_id bigint, n_scored bigint, mse double, chosen boolean"
 
 
 def all_finite(values: Column) -> Column:
@@ -96,3 +99,44 @@ def prediction(weights: Column, intercept: Column, mean: Column, scale: Column,
 
 def features_array() -> Column:
     return F.array(*model_feature_columns())
+
+
+def compared(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each candidate snapshot's mean squared error over all ``rows`` (``label`` and features ``x``), and which is best.
+
+    There is one candidate per model, a handful, so every row is scored by each in one pass.
+    """
+    found, totals = [], {"n_scored": F.count(F.lit(1))}
+    for number, model in enumerate(candidates.collect()):
+        weights, mean, scale = (F.lit(model[c]).cast("array<double>") for c in ("weights", "feature_mean", "feature_scale"))
+        guess = prediction(weights, F.lit(model["intercept"]).cast("double"), mean, scale, F.col("x"))
+        if model["feature_scale"] is not None and (model["intercept"] is None or model["feature_mean"] is None):
+            guess = F.lit(None).cast("double")
+        error = F.pow(F.col("label") - guess, F.lit(2.0))
+        totals[f"mse_{number}"] = F.when(F.count(error) == F.count(F.lit(1)), F.avg(error))
+        found.append(F.struct(F.lit(model["model_name"]).alias("model_name"), F.lit(model["batch_id"]).cast("bigint")
+                              .alias("batch_id"), "n_scored", F.col(f"mse_{number}").alias("mse")))
+    if not found:
+        return candidates.sparkSession.createDataFrame([], COMPARED)
+    report = rows.agg(*[column.alias(name) for name, column in totals.items()]).select(F.inline(F.array(*found)))
+    best = F.min(F.when(F.col("mse").isNotNull(), F.struct("mse", "model_name"))).over(Window.partitionBy())
+    return report.withColumn("chosen", F.coalesce(best["model_name"] == F.col("model_name"), F.lit(False)))
+
+
+def publish(snapshot: DataFrame, path: str) -> None:
+    """Publish a one-row snapshot in place of the one before.
+
+    It becomes a new version in a file of its own, which appears in one step. Readers take the newest version, so they see
+    the old model or the new one, never none. Nothing is published if ``snapshot`` has no row.
+    """
+    if snapshot.isEmpty():
+        return
+    before = published(snapshot.sparkSession, path)
+    version = 0 if before is None else before.first()["version"] + 1
+    snapshot.coalesce(1).withColumn("version", F.lit(version).cast("bigint")).write.mode("append").parquet(path)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The snapshot that scoring jobs are to use, in one row with its ``version``; None before the first."""
+    versions = read_table(spark, path)
+    return None if versions is None else versions.orderBy(F.desc("version")).limit(1)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from delayflow import settings
 from delayflow.functions.features import model_features, squared_error
 from delayflow.functions.split import is_train, point_split_key
-from delayflow.operators import snapshots
+from delayflow.operators import ordered, snapshots
 from delayflow.plans import learner, refiner
-from delayflow.session import run_folder
+from delayflow.session import run_folder, written
 from delayflow.sources import tables
 
 DEFAULT_MODEL = "delay_sgd_std"
@@ -140,3 +140,39 @@ def refine_and_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.join(mse, "batch_id", "left").select(
         "batch_id", F.col("w")[0].alias("intercept"), F.slice("w", 2, learner.DIM).alias("weights"),
         F.col("n").alias("n_train"), "test_mse")
+
+
+def choose_published_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every model's newest usable snapshot on the same later archive rows; the best one is published.
+
+    Only rows that no candidate has trained on count. Scoring jobs find the model with ``snapshots.published``.
+    """
+    newest = written(snapshots.latest_usable(tables.model_snapshots(spark, data_dir)).where("batch_id is not null"),
+                     "candidates")
+    later = newest.agg(F.max("batch_id")).first()[0]
+    rows = tables.passing_archive(spark, data_dir).where(F.col("batch_id") > F.lit(later)) \
+        .select("label", model_features().alias("x"))
+    report = written(snapshots.compared(newest, rows), "compared")
+    best = newest.join(report.where("chosen").select("model_name"), "model_name")
+    snapshots.publish(best, f"{run_folder(spark, 'published')}/model")
+    return report
+
+
+def historical_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's delay forecast from earlier batches alone: the average of its route, weekday and hour, else of its
+    route, else of all visits."""
+    rows = tables.passing_archive(spark, data_dir).select("batch_id", "routeId", "dayOfWeek", "hour", "label")
+    slot = rows.groupBy("batch_id", "routeId", "dayOfWeek", "hour").agg(F.sum("label").alias("total"),
+                                                                        F.count(F.lit(1)).alias("n"))
+    slot = written(slot, "slots")
+    for name, keys in (("slot", ["routeId", "dayOfWeek", "hour"]), ("route", ["routeId"]), ("all", [])):
+        per_batch = slot.groupBy("batch_id", *keys).agg(F.sum("total").alias("total"), F.sum("n").alias("n")) \
+            .withColumn("everything", F.lit(0))
+        before = ordered.running_totals(per_batch, keys or ["everything"], "batch_id", ["total", "n"])
+        average = F.when(F.col("before_n") > 0, F.col("before_total") / F.col("before_n"))
+        slot = slot.join(before.select("batch_id", *keys, average.alias(f"by_{name}")), ["batch_id", *keys])
+    basis = F.when(F.col("by_slot").isNotNull(), "slot").when(F.col("by_route").isNotNull(), "route") \
+        .when(F.col("by_all").isNotNull(), "all")
+    return rows.join(slot.drop("total", "n"), ["batch_id", "routeId", "dayOfWeek", "hour"]).select(
+        "batch_id", "routeId", "dayOfWeek", "hour", "label",
+        F.coalesce("by_slot", "by_route", "by_all").alias("prediction"), basis.alias("basis"))

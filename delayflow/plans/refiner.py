@@ -7,13 +7,14 @@ distinct messages -> decode -> group per batch and visit -> parse ids -> label f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayflow.functions.features import model_features
 from delayflow.functions.ids import route_number, stop_number
 from delayflow.functions.labels import label_passes
 from delayflow.operators import decode, refine
+from delayflow.session import run_folder
 from delayflow.sources import tables
 
 
@@ -118,3 +119,38 @@ def held_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def refiner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training feed one batch run over the whole log gives: passing rows as labelled points."""
     return gated_training_feed(spark, data_dir)
+
+
+def visit_final_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stop visit's newest delay reading beside the sum over its messages, which repeated messages inflate.
+
+    A visit's messages are taken together over the whole log. The newest is the last to arrive; of those that arrived
+    at once, the one with the largest partition and offset.
+    """
+    columns = ["msg_partition", "msg_offset", "batch_id", "payload", "msg_ts"]
+    accepted = decode.decode_observations(tables.observation_messages(spark, data_dir, columns), carried=("msg_ts",))
+    return accepted.groupBy(*refine.VISIT_KEYS).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum("departureDiff").alias("summed_delay"),
+        F.max_by("departureDiff", F.struct("msg_ts", "msg_partition", "msg_offset")).alias("final_delay")) \
+        .select("month", "dayOfWeek", "lastUpdateTime", "routeId", "tripId", "stopId", "hour", "n_messages",
+                "summed_delay", "final_delay")
+
+
+def batch_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """Up to ``rows`` visits fit for training of every batch, for a look at what is about to be published.
+
+    Which ones is left open. Tasks pick from their own share first, so no task sees more than a few rows of a large batch
+    from each of the others.
+    """
+    passing = refine.filter_labels(refined(spark, data_dir)).withColumn("_row", F.monotonically_increasing_id())
+    return passing.withColumn("_place", F.row_number().over(Window.partitionBy("batch_id").orderBy("_row"))) \
+        .where(F.col("_place") <= rows).select(*refine.REFINED_COLUMNS)
+
+
+def strict_refiner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive under strict ids: a batch with a visit whose route or stop id doesn't parse publishes nothing.
+
+    The failed batches and their ids are reported in the table ``failed_batches`` in this run's folder.
+    """
+    archive, failed = refine.strict(visits(spark, data_dir), run_folder(spark, "strict_refiner"))
+    return refine.gate(archive, archive).join(failed, "batch_id", "left_anti").select(*refine.REFINED_COLUMNS)
