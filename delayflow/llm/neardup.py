@@ -6,11 +6,11 @@ registers in a Poisson process whose rate is their weight; a register keeps the
 a register with the probability Jaccard similarity of their weighted shingles. A shingle whose next arrival comes
 later than every register's first is done, so most take one step.
 
-Texts that agree in a whole band of registers may be similar. Within a band's bucket every text meets one hub, not
-all others. As long as buckets hold texts of different classes, these meet further hubs, chosen anew each time, until a
-turn finds no new link. The number of comparisons thus grows with the number of texts, however large a group is.
-Buckets that hold several classes even then are finished exactly: all their texts of different classes are compared,
-in blocks, so that no task grows with the bucket.
+Texts that agree in a whole band of registers may be similar. A bucket of such texts offers a few hubs, and every text
+meets the likeliest of its buckets' hubs, not all others. As long as buckets hold texts of different classes, these meet
+further hubs, chosen anew each time, until a turn finds few new links. The number of comparisons thus grows with the
+number of texts, however large a group is. Buckets that hold several classes even then are finished exactly: all their
+texts of different classes are compared, in blocks, so that no task grows with the bucket.
 
 One bit of each register makes a short sketch. Two texts are compared in full only if their sketches agree well enough,
 so texts that merely share a common passage cost next to nothing.
@@ -30,7 +30,8 @@ from delayflow.llm.textarrays import Words, mix, shingles, slices, weighted, wor
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-HUBS = 8
+HUBS = 3  # texts that a text is compared with in a turn
+SETTLED = 50  # turns end when one text in so many finds a new link; all others are then compared
 BANDS, ROWS = 30, 5  # texts of similarity 0.8 share a band with probability 0.99999
 SKETCH = "struct<x: long, y: long, z: long>"  # one bit for each of the 150 registers
 # Registers that differ do so in their bit half of the time. Texts of similarity 0.8 differ in 15 bits, and in more
@@ -84,9 +85,9 @@ def _sign(batches):
                                           pa.array(bands.view(np.int64).ravel()))], ["key", "sketch", "bands"])
 
 
-def _alike(left: Column, right: Column) -> Column:
-    """Whether two sketches differ in few enough bits for their texts to be worth comparing."""
-    return sum(F.bit_count(left[part].bitwiseXOR(right[part])) for part in ("x", "y", "z")) <= SKETCH_BITS
+def _distance(left: Column, right: Column) -> Column:
+    """In how many bits two sketches differ."""
+    return sum(F.bit_count(left[part].bitwiseXOR(right[part])) for part in ("x", "y", "z"))
 
 
 def _sets(batches):
@@ -108,12 +109,6 @@ def _similar(pairs: DataFrame, compared: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(common >= SIMILARITY * either).select("a", "b")
 
 
-def _pairs(met: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` from each text's ``key`` and the ``hubs`` it meets."""
-    return met.select("key", F.explode("hubs").alias("hub")) \
-        .select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct()
-
-
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The texts in buckets of several classes, with their class ``root``, the bucket's largest class ``main``, and how
     many texts are in that (``n_main``) and in the others (``n_rest``)."""
@@ -125,23 +120,25 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.join(mixed, "band")
 
 
-def _across(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs of texts with like sketches that share a bucket but not yet a class, a bounded number for each text and
-    bucket.
+def _meetings(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts with like sketches that share a bucket but not yet a class, ``HUBS`` at most for each
+    text.
 
-    Each text meets several hubs of the bucket's largest class and one of several other classes, chosen anew in
-    every turn.
+    A bucket offers its texts a hub of its largest class and one of another class, chosen anew in every turn. Of all the
+    hubs that its buckets offer, a text meets those with the sketches most like its own.
     """
     unsettled = _unsettled(members, classes)
     hub, in_main = F.struct("root", "key", "sketch"), F.col("root") == F.col("main")
-    main = [F.min_by(F.when(in_main, hub), F.when(in_main, F.xxhash64(F.lit(turn), F.lit(seed), "key")))
-            for seed in range(HUBS)]
-    others = [F.min_by(F.when(~in_main, hub), F.when(~in_main, F.xxhash64(F.lit(turn), F.lit(seed), "root")))
-              for seed in range(HUBS // 2)]
-    hubs = unsettled.groupBy("band").agg(F.array(*main, *others).alias("hubs")) \
-        .select("band", F.array_distinct("hubs").alias("hubs"))
-    near = F.filter("hubs", lambda hub: (hub["root"] != F.col("root")) & _alike(hub["sketch"], F.col("sketch")))
-    return _pairs(unsettled.join(hubs, "band").select("key", F.transform(near, lambda hub: hub["key"]).alias("hubs")))
+    offered = unsettled.groupBy("band").agg(F.array_compact(F.array(
+        F.min_by(F.when(in_main, hub), F.when(in_main, F.xxhash64(F.lit(turn), "key"))),
+        F.min_by(F.when(~in_main, hub), F.when(~in_main, F.xxhash64(F.lit(turn), "root"))))).alias("hubs"))
+    near = F.transform(F.filter("hubs", lambda hub: (hub["root"] != F.col("root"))
+                                & (_distance(hub["sketch"], F.col("sketch")) <= SKETCH_BITS)),
+                       lambda hub: F.struct(_distance(hub["sketch"], F.col("sketch")).alias("distance"), hub["key"].alias("key")))
+    met = unsettled.join(offered, "band").select("key", near.alias("near")).where("size(near) > 0").groupBy("key") \
+        .agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, HUBS)["key"].alias("hubs"))
+    return met.select("key", F.explode("hubs").alias("hub")) \
+        .select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct()
 
 
 def _alike_texts(rows: pa.Table) -> pa.Table:
@@ -221,19 +218,17 @@ def text_classes(texts: DataFrame) -> DataFrame:
     compared = stored(texts.join(shared.select("key").distinct(), "key", "left_semi").groupBy("key")
                       .agg(F.any_value("text").alias("text")).mapInArrow(_sets, "key binary, shingles array<int>"))
 
-    hubs = shared.groupBy("band").agg(F.min(F.struct("key", "sketch")).alias("hub"))
-    met = shared.join(hubs, "band").where("key <> hub.key").where(_alike(F.col("hub.sketch"), F.col("sketch")))
-    pairs = stored(_pairs(met.select("key", F.array("hub.key").alias("hubs"))))
-    tried, links, turn = pairs, stored(_similar(pairs, compared)), 0
-    classes = connected_components(links)
+    n_texts, turn = compared.count(), 0
+    classes = nodes.sparkSession.createDataFrame([], "node binary, root binary")
+    tried = links = classes.toDF("a", "b")
     while True:
-        turn += 1
-        pairs = stored(_across(shared, classes, turn).join(tried, ["a", "b"], "left_anti"))
-        new = stored(_similar(pairs, compared))
-        if new.isEmpty():
+        pairs = stored(_meetings(shared, classes, turn).join(tried, ["a", "b"], "left_anti"))
+        new, turn = stored(_similar(pairs, compared)), turn + 1
+        found = new.count()
+        if found:
+            tried, links, classes = tried.unionByName(pairs), links.unionByName(new), merge_components(classes, new)
+        if found * SETTLED <= n_texts:
             break
-        tried, links = tried.unionByName(pairs), links.unionByName(new)
-        classes = merge_components(classes, new)
     new = stored(_rest(shared, classes, compared))
     if not new.isEmpty():
         links, classes = links.unionByName(new), merge_components(classes, new)
