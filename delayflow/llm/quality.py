@@ -61,11 +61,10 @@ def text_counts(docs: DataFrame, text: str) -> DataFrame:
 
 
 def normalised_lines(text: Column) -> Column:
-    """Each line of a text as (hash, n_words, place from 1), without regard to case, digits and blanks at its ends."""
+    """A hash of each line of a text without regard to case, digits and blanks at its ends; null for blank lines."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[0-9]+", "0")
-    lines = F.transform(F.split(plain, "\n"), lambda line, i: F.struct(F.trim(line).alias("line"), (i + 1).alias("at")))
-    return F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(
-        F.xxhash64(x["line"]).alias("line"), F.size(F.split(x["line"], " ")).alias("n_words"), x["at"].alias("at")))
+    trimmed = F.transform(F.split(plain, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 def without_lines(text: Column, places: Column) -> Column:
@@ -92,15 +91,16 @@ def judge(docs: DataFrame, doc_id: str, text: str, host: str, most_documents: in
     keyed = rows.withColumn("key", F.unhex(F.md5("text")))
     texts = keyed.select("host", "key", normalised_lines(F.col("text")).alias("lines")) \
         .groupBy("host", "key").agg(F.any_value("lines").alias("lines"), F.count(F.lit(1)).alias("n"))
-    lines = texts.select("host", "key", F.inline("lines"))
-    shared = texts.select("host", "n", F.explode(F.array_distinct(F.col("lines")["line"])).alias("line")) \
+    lines = texts.select("host", "key", F.posexplode("lines").alias("at", "line")).where("line is not null")
+    shared = texts.select("host", "n", F.explode(F.array_compact(F.array_distinct("lines"))).alias("line")) \
         .groupBy("host", "line").agg(F.sum("n").alias("n")).where(F.col("n") > most_documents).select("host", "line")
     removed = lines.join(shared, ["host", "line"]).groupBy("host", "key").agg(
-        F.sum("n_words").alias("n_shared_words"), F.sort_array(F.collect_list("at")).alias("places"))
+        F.sort_array(F.collect_list(F.col("at") + 1)).alias("places"))
     judged = text_counts(keyed, "text").join(removed, ["host", "key"], "left") \
-        .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)).cast("long")) \
         .withColumn("kept_text", F.when(F.col("places").isNull(), F.col("text"))
-                    .otherwise(without_lines(F.col("text"), F.col("places"))))
+                    .otherwise(without_lines(F.col("text"), F.col("places")))) \
+        .withColumn("n_shared_words", F.when(F.col("places").isNull(), F.lit(0))
+                    .otherwise(F.col("n_words") - F.size(words(F.col("kept_text")))).cast("long"))
     left = F.col("n_words") - F.col("n_shared_words") >= least_left * F.col("n_words")
     return judged.withColumn("kept", ~F.col("base_failed") & left).drop("host", "key", "text", "places")
 
