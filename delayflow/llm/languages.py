@@ -31,7 +31,10 @@ def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letter = np.fromiter((chr(c).isalpha() for c in range(0x3000)), bool, 0x3000)
     points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    is_letter = np.where(points < len(letter), letter[np.minimum(points, len(letter) - 1)], points > 0x303F)
+    is_letter = letter[np.minimum(points, len(letter) - 1)]
+    far = np.flatnonzero(points >= len(letter))
+    kinds, kind = np.unique(points[far], return_inverse=True)
+    is_letter[far] = np.fromiter((chr(c).isalpha() for c in kinds.tolist()), bool, len(kinds))[kind]
     keep = is_letter.copy()
     keep[1:] |= is_letter[:-1] & (owner[1:] == owner[:-1])  # the first of each run of other characters
     chars, owner = np.where(is_letter, points, 32)[keep], owner[keep]

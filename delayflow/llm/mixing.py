@@ -11,6 +11,7 @@ taken over slices of its order, so no leaf has to fit into one task.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,12 @@ def share_out(families: DataFrame, parents: list[str]) -> DataFrame:
         .drop("fair", "full", "level")
 
 
+def weight_of(name: Column, listed: dict[str, float]) -> Column:
+    """The weight of a branch: its own, else that of all branches that aren't listed, else 1."""
+    weights = F.from_json(F.lit(json.dumps(listed)), "map<string, double>")
+    return F.coalesce(F.try_element_at(weights, name), F.try_element_at(weights, F.lit("")), F.lit(1.0))
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float,
                  epochs: int) -> DataFrame:
     """Tokens to read from each leaf. ``leaves``: the level columns, n_docs and tokens, one row per leaf.
@@ -62,11 +69,10 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     found = leaves.agg((F.sum("tokens") * budget).alias("budget"))
     for depth, level in enumerate(levels):
         parents = levels[:depth]
-        listed = F.from_json(F.lit(json.dumps(weights.get(level, {}))), "map<string, double>")
         branches = leaves.groupBy(*levels[:depth + 1]).agg((F.sum("tokens") * epochs).cast("double").alias("supply")) \
-            .withColumn("weight", F.coalesce(F.try_element_at(listed, F.col(level)),
-                                             F.try_element_at(listed, F.lit("")), F.lit(1.0))) \
-            .withColumn("branch", F.col(level))
+            .withColumn("weight", weight_of(F.col(level), weights.get(level, {}))).withColumn("branch", F.col(level)) \
+            .withColumns({"supply": F.when(F.col("weight") > 0, F.col("supply")).otherwise(0.0),  # left out
+                          "weight": F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0)})
         families = branches.join(found, parents) if parents else branches.crossJoin(found)  # one row: the whole budget
         found = share_out(families, parents).select(*levels[:depth + 1], "budget")
     return leaves.join(found, levels)
@@ -77,7 +83,7 @@ def mix(docs: DataFrame, doc_id: str, text: str, levels: dict[str, Column], weig
     """Add ``n_copies``, how often each row is read: once for each epoch that its leaf's budget reaches.
 
     ``budget`` is the share of all tokens to read and ``epochs`` the most often one document may be read. Null
-    branch names count as the branch "". Documents without tokens belong to every epoch that is begun. Other columns
+    branch names count as the branch "". A branch of weight 0 isn't read at all. Documents without tokens belong to every epoch that is begun. Other columns
     pass through; an input column ``n_copies`` is replaced. The tables that steer the selection have one row for
     each leaf or slice of a leaf.
     """
@@ -88,10 +94,12 @@ def mix(docs: DataFrame, doc_id: str, text: str, levels: dict[str, Column], weig
         .withColumn("_order", F.xxhash64(F.lit(seed), F.col(doc_id).cast("string"), F.md5(F.coalesce(text, F.lit("")))))
     narrow = rows.select(*names, "_tokens", "_order")
     leaves = narrow.groupBy(*names).agg(F.count(F.lit(1)).alias("n_docs"), F.sum("_tokens").alias("tokens"))
+    left_out = reduce(Column.__or__, [weight_of(F.col(f"_{k}"), weights.get(k, {})) <= 0 for k in levels])
     budgets = leaf_budgets(leaves, names, {f"_{k}": v for k, v in weights.items()}, budget, epochs).select(
         *names, "tokens", (F.floor(F.col("n_docs") / DOCUMENTS_PER_SLICE) + 1).alias("n_slices"),
         F.least(F.col("budget"), F.col("tokens") * F.lit(float(epochs))).alias("budget")) \
-        .withColumn("whole", F.coalesce(F.floor(F.try_divide("budget", "tokens") + 1e-9), F.lit(epochs))) \
+        .withColumn("whole", F.when(left_out, 0).otherwise(
+            F.coalesce(F.floor(F.try_divide("budget", "tokens") + 1e-9), F.lit(epochs)))) \
         .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens")))
     # An order is a signed 64-bit hash; slices cut its range evenly.
     slice_of = F.floor((F.col("_order") / F.lit(2.0**64) + 0.5) * F.col("n_slices"))
