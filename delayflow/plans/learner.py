@@ -21,6 +21,7 @@ from delayflow.functions.split import is_train, point_split_key
 from delayflow.operators import decode, late, online, ordered
 from delayflow.session import run_folder, written
 from delayflow.sources import tables
+from delayflow.streaming.sinks import replace_batches
 
 DIM = 9
 
@@ -43,9 +44,10 @@ def decode_training_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points(spark, data_dir)
 
 
-def training_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused training messages with the first reason that applies and the payload unchanged."""
-    return decode.training_rejects(_messages(spark, data_dir))
+def training_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refused training messages with the first reason that applies and the payload unchanged, as a table."""
+    refused = decode.training_rejects(_messages(spark, data_dir))
+    return replace_batches(refused, out_dir or run_folder(spark, "training_rejects"), "rejects")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +131,11 @@ def predictions_of(split: DataFrame, scan: DataFrame, first_bad: int | None,
     return joined.select("msg_partition", "msg_offset", "batch_id", "label", prediction.alias("prediction"))
 
 
-def online_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test point's prediction from the raw model, for batches before the weights overflow."""
+def online_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The prediction table: each test point's prediction from the raw model, for batches before the weights overflow."""
     split, scan, first_bad = _raw_scan(spark, data_dir, keep_points=True)
-    return predictions_of(split, scan, first_bad)
+    return replace_batches(predictions_of(split, scan, first_bad), out_dir or run_folder(spark, "online_predictions"),
+                           "predictions")
 
 
 def mse_of(predictions: DataFrame) -> DataFrame:
@@ -225,11 +228,17 @@ def step_size_search(spark: SparkSession, data_dir: str,
     return found.withColumn("chosen", F.coalesce(best["step"] == F.col("step"), F.lit(False)))
 
 
-def learner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight snapshots one batch run over the whole log gives: one per training batch, n_train cumulative."""
-    _, scan, first_bad = _raw_scan(spark, data_dir)
+def learner_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weight snapshots one batch run over the whole log gives: one per training batch, n_train cumulative.
+
+    Writes ``snapshots``, ``predictions`` and ``mse`` to ``out_dir``, each by batches that a rerun replaces.
+    """
+    folder = out_dir or run_folder(spark, "learner_backfill")
+    split, scan, first_bad = _raw_scan(spark, data_dir, keep_points=True)
+    replace_batches(mse_of(replace_batches(predictions_of(split, scan, first_bad), folder, "predictions")), folder, "mse")
     rows = online.before(scan.where(F.col("n") > 0), first_bad)
-    return rows.select("batch_id", F.col("w").alias("weights"), F.col("n_cum").alias("n_train"))
+    return replace_batches(rows.select("batch_id", F.col("w").alias("weights"), F.col("n_cum").alias("n_train")), folder,
+                           "snapshots")
 
 
 # --- least squares ---------------------------------------------------------------------------------

@@ -14,8 +14,9 @@ from delayflow.functions.features import model_features
 from delayflow.functions.ids import route_number, stop_number
 from delayflow.functions.labels import label_passes
 from delayflow.operators import decode, refine
-from delayflow.session import run_folder
+from delayflow.session import run_folder, written
 from delayflow.sources import tables
+from delayflow.streaming.sinks import replace_batches
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,10 @@ def decode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations(spark, data_dir)
 
 
-def observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused observation messages with a reason (not_json or bad_value) and the original payload."""
-    return decode.observation_rejects(_messages(spark, data_dir))
+def observation_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refused observation messages with a reason (not_json or bad_value) and the original payload, as a table."""
+    refused = decode.observation_rejects(_messages(spark, data_dir))
+    return replace_batches(refused, out_dir or run_folder(spark, "observation_rejects"), "rejects")
 
 
 def aggregate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +68,10 @@ def refine_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return refined(spark, data_dir)
 
 
-def id_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits whose route or stop id does not parse, kept aside instead of failing the batch."""
-    return refine.id_rejects(visits(spark, data_dir))
+def id_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Visits whose route or stop id does not parse, kept aside in a table instead of failing the batch."""
+    refused = refine.id_rejects(visits(spark, data_dir))
+    return replace_batches(refused, out_dir or run_folder(spark, "id_rejects"), "visit_rejects")
 
 
 def filter_labels(spark: SparkSession, data_dir: str, low: float | None = None,
@@ -92,16 +95,21 @@ def batch_pass_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                             (F.col("n_passing") > 0).alias("published"))
 
 
-def gated_archive(spark: SparkSession, data_dir: str, gate_archive: bool = True) -> DataFrame:
-    """All refined rows of published batches (labels unfiltered); every batch when gate_archive is False."""
+def gated_archive(spark: SparkSession, data_dir: str, gate_archive: bool = True, out_dir: str | None = None) -> DataFrame:
+    """The archive table: all refined rows of published batches (labels unfiltered); of every batch when gate_archive is
+    False. A rerun into the same ``out_dir`` replaces its batches."""
     r = refined(spark, data_dir)
-    return refine.gate(r, r) if gate_archive else r
+    return replace_batches(refine.gate(r, r) if gate_archive else r, out_dir or run_folder(spark, "gated_archive"), "archive")
 
 
-def gated_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passing refined rows as labelled nine-feature points; a batch with a passing row is published."""
-    passing = refine.filter_labels(refined(spark, data_dir))
-    return passing.select("batch_id", F.col("label"), model_features().alias("features"))
+def _training_feed(rows: DataFrame) -> DataFrame:
+    return refine.filter_labels(rows).select("batch_id", F.col("label"), model_features().alias("features"))
+
+
+def gated_training_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training feed: passing refined rows as labelled nine-feature points; a batch with a passing row is published."""
+    feed = _training_feed(refined(spark, data_dir))
+    return replace_batches(feed, out_dir or run_folder(spark, "gated_training_feed"), "training_feed")
 
 
 def held_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +124,19 @@ def held_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_batch.where(F.col("n_passing") == 0).select("batch_id", "n_refined", "min_label", "max_label")
 
 
-def refiner_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training feed one batch run over the whole log gives: passing rows as labelled points."""
-    return gated_training_feed(spark, data_dir)
+def refiner_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One batch run over the whole log with all outputs of the stream; returns the training feed.
+
+    Writes ``archive``, ``training_feed``, ``rejects`` and ``visit_rejects`` to ``out_dir``, each by batches that a rerun
+    replaces.
+    """
+    folder = out_dir or run_folder(spark, "refiner_backfill")
+    grouped = written(visits(spark, data_dir), "visits")
+    rows = refine.refine(grouped)
+    observation_rejects(spark, data_dir, folder)
+    replace_batches(refine.id_rejects(grouped), folder, "visit_rejects")
+    replace_batches(refine.gate(rows, rows), folder, "archive")
+    return replace_batches(_training_feed(rows), folder, "training_feed")
 
 
 def visit_final_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -104,13 +104,34 @@ def upsert_batches(df: DataFrame, path: str, staging_root: str, per_range: int =
     """
     spark = df.sparkSession
     new = df.withColumn("batch_range", batch_range(F.col("batch_id"), per_range))
-    old = read_table(spark, path)
-    if old is not None:
-        touched = new.select("batch_range").distinct()
-        delivered = new.select("batch_id").distinct()
-        kept = old.join(touched, "batch_range", "left_semi").join(delivered, "batch_id", "left_anti")
-        new = new.unionByName(kept.select(*new.columns))
+    old = read_table(spark, path, schema_text(new))
+    if old is None:
+        _by_range(new).partitionBy("batch_range").parquet(path)
+        return
+    touched = new.select("batch_range").distinct()
+    delivered = new.select("batch_id").distinct()
+    kept = old.join(touched, "batch_range", "left_semi").join(delivered, "batch_id", "left_anti")
+    new = new.unionByName(kept.select(*new.columns))
     staged = f"{staging_root}/{uuid.uuid4().hex}"
     new.write.parquet(staged)
-    (spark.read.parquet(staged).repartition("batch_range").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_range").parquet(path))
+    _by_range(spark.read.schema(new.schema).parquet(staged)).mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_range").parquet(path)
+
+
+def _by_range(rows: DataFrame) -> DataFrameWriter:
+    """Write few files for each range of batches; Spark splits the ranges that are too large for one task."""
+    return rows.hint("rebalance", "batch_range").write
+
+
+def replace_batches(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` to the table ``name`` in ``folder`` in place of what it holds of their batches; return the table.
+
+    A job that is run again for the same batches thus leaves the same table.
+    """
+    upsert_batches(rows, f"{folder}/{name}", f"{folder}/staging")
+    return rows.sparkSession.read.schema(f"{schema_text(rows)}, batch_range bigint").parquet(f"{folder}/{name}") \
+        .select(*rows.columns)
+
+
+def schema_text(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
