@@ -5,12 +5,15 @@ and two masks then move every rule over the next character of a URL at once (Shi
 moves together.
 
 In a rule ``?`` is any one character but ``/``, ``*`` any run of characters but ``/`` and ``**`` any run at all.
-Rules are matched against the whole of host and path.
+Rules are matched against the whole of host and path. Rules for pages see the path in its plain form, so that neither
+escapes nor capitals nor detours through other folders hide a page.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,11 @@ PAGE_RULES = [
 ]
 
 
-def pack(rules: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+STATE_WORDS = 4_000_000  # how many words of state are held at once, 8 bytes each
+
+
+@lru_cache(maxsize=8)
+def pack(rules: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Masks of all rules: begin states, moves by byte, stays by byte (each over words), and each rule's last state."""
     parts = [re.findall(r"\*\*|.", rule, re.S) for rule in rules]
     sizes = [1 + sum(1 if p == "?" else len(p.encode()) for p in rule if p[0] != "*") for rule in parts]
@@ -76,7 +83,14 @@ def pack(rules: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 def matches(rules: list[str], texts: pa.Array) -> np.ndarray:
     """For each text and rule, whether the rule fits the whole text. Null counts as an empty text."""
-    begin, move, stay, last = pack(rules)
+    packed = pack(tuple(rules))
+    rows = max(1, STATE_WORDS // len(packed[0]))
+    return np.concatenate([np.zeros((0, len(rules)), bool)] + [
+        _matches(packed, texts.slice(at, rows)) for at in range(0, len(texts), rows)])
+
+
+def _matches(packed: tuple[np.ndarray, ...], texts: pa.Array) -> np.ndarray:
+    begin, move, stay, last = packed
     raw, offsets = flat_bytes(texts)
     sizes = np.diff(offsets)
     order = np.argsort(-sizes, kind="stable")
@@ -89,19 +103,31 @@ def matches(rules: list[str], texts: pa.Array) -> np.ndarray:
         moved = now << np.uint64(1)
         moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
         state[:going] = (moved & move[byte]) | (now & stay[byte])
-    found = np.zeros((len(order), len(rules)), bool)
+    found = np.zeros((len(order), len(last)), bool)
     found[order] = (state[:, last // 64] >> (last % 64).astype(np.uint64)) & np.uint64(1)
     return found
 
 
-def first_match(rules: list[str]):
-    """A column function: the place in ``rules`` of the first rule that fits a text, or null."""
+def plain(place: str) -> str:
+    """Host and path in lower case, without escapes and without the steps ``.`` and ``..``."""
+    steps: list[str] = []
+    parts = unquote(place).lower().split("/")
+    for part in parts:
+        if part == "..":
+            del steps[max(1, len(steps) - 1):]  # the host stays
+        elif part != ".":
+            steps.append(part)
+    return "/".join(steps + [""] * (parts[-1] in (".", "..")))
+
+
+def first_match(rules: list[str], canonical: bool = False):
+    """A column function: the place in ``rules`` of the first rule that fits a text (or its plain form), or null."""
     @F.arrow_udf("int")
     def place(texts: pa.Array) -> pa.Array:
-        found = matches(rules, texts)
+        found = matches(rules, pa.array([plain(t or "") for t in texts.to_pylist()], pa.string()) if canonical else texts)
         return pa.array(found.argmax(axis=1).astype(np.int32), mask=~found.any(axis=1))
 
-    return place
+    return place if rules else lambda _: F.lit(None).cast("int")
 
 
 def host(url: Column) -> Column:
@@ -125,12 +151,13 @@ def filter_urls(pages: DataFrame, url: str, sites: dict[str, str], blocked: list
     """
     ordered = sorted(sites, key=lambda rule: (-len(rule), rule))
     globs = [form + rule + "**" for rule in ordered for form in ("", "*.")]
-    names = F.array(*[F.lit(rule) for rule in ordered for _ in range(2)], F.lit(None).cast("string"))
-    verdicts = F.array(*[F.lit(sites[rule]) for rule in ordered for _ in range(2)], *[F.lit("block") for _ in blocked])
+    names, verdicts = (F.array(*[F.lit(value) for value in values for _ in range(2)]).cast("array<string>")
+                       for values in (ordered, [sites[rule] for rule in ordered]))
     rows = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
-    rows = rows.withColumn("rule", first_match(globs + blocked)(F.concat("host", "path")))
+    rows = rows.withColumns({"rule": first_match(globs)(F.concat("host", "path")),
+                             "verdict": first_match(blocked, canonical=True)(F.concat("host", "path"))})
     return rows.withColumns({
-        "verdict": F.coalesce(F.get(verdicts, F.col("rule")), F.lit("allow")),
+        "verdict": F.coalesce(F.get(verdicts, F.col("rule")), F.when(F.col("verdict").isNull(), "allow").otherwise("block")),
         "rule": F.get(names, F.col("rule"))})
 
 
