@@ -24,9 +24,11 @@ def _parsed_once(messages: DataFrame, keys: list[str], parsed) -> DataFrame:
     return messages.select(*keys, F.inline(F.array(F.struct(parsed.alias(codec.PARSED)))))
 
 
-def parse_observations(messages: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+def parse_observations(messages: DataFrame, carried: tuple[str, ...] = (), sent: tuple[str, ...] = ()) -> DataFrame:
     """Messages with their 18 decoded fields and a reason column (null when accepted); ``carried`` columns stay.
 
+    For each field in ``sent`` there is a column ``sent_`` and its name: the value, or null where the payload has none.
+
     The payload is parsed once into a struct of field texts; every check is a
     cast or comparison inside the JVM, so decoding is one narrow projection.
     """
@@ -35,17 +37,19 @@ def parse_observations(messages: DataFrame, carried: tuple[str, ...] = ()) -> Da
     j = F.col(codec.PARSED)
     values, ok_all = codec.observation_columns(j)
     reason = codec.observation_reason(codec.not_object(F.col("payload"), j), ok_all)
-    return parsed.select(*keys, *values, reason.alias("reason"))
+    held = [F.when(j.getField(name).isNotNull(), value).alias(f"sent_{name}")
+            for name, value in zip(codec.OBSERVATION_FIELD_NAMES, values) if name in sent]
+    return parsed.select(*keys, *values, *held, reason.alias("reason"))
 
 
-def decode_observations(messages: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+def decode_observations(messages: DataFrame, carried: tuple[str, ...] = (), sent: tuple[str, ...] = ()) -> DataFrame:
     """Accepted observation messages: key columns, batch_id and the 18 typed fields, one row per message.
 
     Landing copies are dropped after decoding, so the shuffle carries typed
     columns rather than raw payloads.
     """
-    accepted = parse_observations(messages, carried).where(F.col("reason").isNull()) \
-        .select(*OBSERVATION_COLUMNS, *carried)
+    accepted = parse_observations(messages, carried, sent).where(F.col("reason").isNull()) \
+        .select(*OBSERVATION_COLUMNS, *carried, *[f"sent_{name}" for name in sent])
     return distinct_messages(accepted)
 
 
