@@ -168,7 +168,9 @@ def defaulted_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level payload keys outside the 18 field names, with message count and first batch seen."""
-    msgs = tables.distinct_messages(tables.observation_messages(spark, data_dir))
+    parsed = decode.parse_observations(tables.observation_messages(spark, data_dir))
+    objects = parsed.where(F.col("reason").isNull() | (F.col("reason") != codec.NOT_JSON))
+    msgs = tables.distinct_messages(objects.select("msg_partition", "msg_offset", "batch_id", "payload"))
     # A key repeated inside one payload counts once for that message.
     keys = msgs.select("batch_id", F.explode(F.array_distinct(codec.payload_keys(F.col("payload")))).alias("field"))
     known = F.col("field").isin(*codec.OBSERVATION_FIELD_NAMES)
