@@ -81,6 +81,16 @@ def _standardized_rows(scan: DataFrame, cumulative: bool = True) -> DataFrame:
         F.col("n_cum" if cumulative else "n").alias("n_train"))
 
 
+def _saved_snapshots(trained: DataFrame, model_name: str, scaler: list[tuple[float, float]], path: str) -> DataFrame:
+    """Append ``trained`` to the snapshot table at ``path`` and read it back; the table may be empty, without any file."""
+    rows = trained.select(F.lit(model_name).alias("model_name"), "batch_id", "weights", "n_train",
+                          F.array(*[F.lit(float(m)) for m, _ in scaler]).alias("feature_mean"),
+                          F.array(*[F.lit(float(s)) for _, s in scaler]).alias("feature_scale"),
+                          "intercept", F.current_timestamp().alias("created_at"))
+    rows.write.mode("append").partitionBy("model_name").parquet(path)
+    return trained.sparkSession.read.schema(rows.schema).parquet(path).select("batch_id", "intercept", "weights", "n_train")
+
+
 def learner_resume(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Continue standardised online training from the model's newest usable snapshot over later batches.
 
@@ -97,13 +107,7 @@ def learner_resume(spark: SparkSession, data_dir: str, model_name: str = DEFAULT
     later = learner.split_points(learner.points(spark, data_dir)).where(F.col("batch_id") > F.lit(start["batch_id"]))
     scan = learner.online_scan(later, scaler, w0, int(start["n_train"]))
     out = _standardized_rows(scan)
-    folder = run_folder(spark, "learner_resume")
-    snapshot_rows = out.select(F.lit(model_name).alias("model_name"), "batch_id", "weights", "n_train",
-                               F.array(*[F.lit(float(m)) for m, _ in scaler]).alias("feature_mean"),
-                               F.array(*[F.lit(float(s)) for _, s in scaler]).alias("feature_scale"),
-                               "intercept", F.current_timestamp().alias("created_at"))
-    snapshot_rows.write.mode("append").partitionBy("model_name").parquet(f"{folder}/model_snapshots")
-    return spark.read.parquet(f"{folder}/model_snapshots").select("batch_id", "intercept", "weights", "n_train")
+    return _saved_snapshots(out, model_name, scaler, f"{run_folder(spark, 'learner_resume')}/model_snapshots")
 
 
 def _points_from_rows(rows: DataFrame) -> DataFrame:
@@ -118,13 +122,7 @@ def retrain_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = _points_from_rows(tables.passing_archive(spark, data_dir))
     scaler = learner.scaler_of(pts)
     out = _standardized_rows(learner.online_scan(pts, scaler))
-    folder = run_folder(spark, "retrain_from_archive")
-    out.select(F.lit(DEFAULT_MODEL).alias("model_name"), "batch_id", "weights", "n_train",
-               F.array(*[F.lit(float(m)) for m, _ in scaler]).alias("feature_mean"),
-               F.array(*[F.lit(float(s)) for _, s in scaler]).alias("feature_scale"),
-               "intercept", F.current_timestamp().alias("created_at")) \
-        .write.mode("overwrite").partitionBy("model_name").parquet(f"{folder}/model_snapshots")
-    return spark.read.parquet(f"{folder}/model_snapshots").select("batch_id", "intercept", "weights", "n_train")
+    return _saved_snapshots(out, DEFAULT_MODEL, scaler, f"{run_folder(spark, 'retrain_from_archive')}/model_snapshots")
 
 
 def refine_and_learn(spark: SparkSession, data_dir: str) -> DataFrame:
