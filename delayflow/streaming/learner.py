@@ -53,8 +53,8 @@ def learn_micro_batch(batch: DataFrame, out_dir: str, epoch: int,
                       on_sink: Callable[[str], None] | None = None) -> None:
     """Train on one micro-batch of landed training messages and replace its outputs."""
     spark = batch.sparkSession
-    parsed = decode.parse_training(whole_batches(
-        batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch)) \
+    parsed = decode.parse_training(tables.dealt(whole_batches(
+        batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch))) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_micro_batch(tables.distinct_messages(parsed.where(F.col("reason").isNotNull())
@@ -130,8 +130,8 @@ def start_training_decoder(spark: SparkSession, source: str, out_dir: str, check
         reader = reader.option("pathGlobFilter", glob)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        parsed = decode.parse_training(whole_batches(
-            batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch_id))
+        parsed = decode.parse_training(tables.dealt(whole_batches(
+            batch.select("msg_partition", "msg_offset", "batch_id", "payload"), f"{out_dir}/landed", epoch_id)))
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_micro_batch(tables.distinct_messages(parsed.where(F.col("reason").isNull())
