@@ -1,7 +1,7 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Benchmark items and passages of the corpus are TF-IDF vectors over the items' words. A randomised singular value
-decomposition, summed up over the partitions of a sample, gives the latent space; every passage of every document is
+decomposition, summed up over the partitions of all documents, gives the latent space; every passage of every document is
 then compared with every item by cosine. Candidates are confirmed by the longest common subsequence of words, which a
 paraphrase keeps in good part, and weaker ones only if the item's answer, its last words, is there too.
 """
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayflow.llm.lineage import stored
 from delayflow.llm.textarrays import Words, slices, word_hashes
 
 PASSAGE_WORDS = 64  # every passage begins half a passage after the one before
@@ -26,7 +25,6 @@ COMMON = 0.05  # words of more documents than this say little and are left to th
 KEPT_TERMS = 6  # but every item keeps this many
 GROUP_ITEMS = 256
 MOST_ITEMS = 20_000
-SAMPLE_DOCUMENTS = 2000
 
 
 class Model(NamedTuple):
@@ -73,8 +71,8 @@ def project(owner: np.ndarray, term: np.ndarray, weights: np.ndarray, space: np.
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def _sum_matrices(sample: DataFrame, terms: np.ndarray, weights: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """A'A·base for the TF-IDF rows A of all passages of the sample. Partitions send one matrix each, cut in rows."""
+def _sum_matrices(texts: DataFrame, terms: np.ndarray, weights: np.ndarray, base: np.ndarray) -> np.ndarray:
+    """A'A·base for the TF-IDF rows A of all passages of ``texts``. Partitions send one matrix each, cut in rows."""
     rows, width = 512, base.shape[1]
 
     def part(batches):
@@ -99,14 +97,14 @@ def _sum_matrices(sample: DataFrame, terms: np.ndarray, weights: np.ndarray, bas
         total = sum(np.frombuffer(x.as_py(), np.float32) for x in parts["part"])
         return pa.table({"row": parts["row"][:1], "part": pa.array([total.tobytes()], pa.binary())})
 
-    summed = sample.select("text").mapInArrow(part, "row long, part binary") \
+    summed = texts.select("text").mapInArrow(part, "row long, part binary") \
         .groupBy("row").applyInArrow(add, "row long, part binary").collect()
     found = b"".join(bytes(row["part"]) for row in sorted(summed, key=lambda row: row["row"]))
     return np.frombuffer(found, np.float32).reshape(-1, width) if found else np.zeros(base.shape, np.float32)
 
 
-def fit(docs: DataFrame, text: str, items: list[tuple], sample_documents: int = SAMPLE_DOCUMENTS) -> list[Model]:
-    """Latent spaces for all items, in groups. Word statistics come from all documents, the directions from a sample."""
+def fit(docs: DataFrame, text: str, items: list[tuple]) -> list[Model]:
+    """Latent spaces for all items, in groups. Word statistics and directions come from all documents."""
     texts = docs.select(F.col(text).alias("text")).where(F.col(text).isNotNull())
     words = word_hashes(pa.array([item[1] for item in items], pa.large_string()))
     own = [words.hashes[a:b] for a, b in zip(words.offsets, words.offsets[1:])]
@@ -130,8 +128,6 @@ def fit(docs: DataFrame, text: str, items: list[tuple], sample_documents: int =
     counted = dict(texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
     n_docs = counted.get(-1, 0)
     frequency = np.array([counted.get(i, 0) for i in range(len(vocabulary))])
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1e6 * sample_documents / max(n_docs, 1)
-    sample = stored(texts.where(share))
     models = []
     for begin in range(0, len(items), GROUP_ITEMS):
         group = [i for i in range(begin, min(begin + GROUP_ITEMS, len(items))) if len(own[i])]
@@ -149,8 +145,8 @@ def fit(docs: DataFrame, text: str, items: list[tuple], sample_documents: int =
         exact /= np.linalg.norm(exact, axis=1, keepdims=True)
         rank = min(len(chosen), len(group) + len(group) // 4 + 8)
         base = np.random.default_rng(7).standard_normal((len(chosen), rank)).astype(np.float32)
-        for _ in range(2):  # items weigh as much as the sample, so that their directions are kept
-            summed = _sum_matrices(sample, terms, weights, base)
+        for _ in range(2):  # items weigh as much as the documents, so that their directions are kept
+            summed = _sum_matrices(texts, terms, weights, base)
             mine = exact.T @ (exact @ base)
             product = mine + summed * (np.linalg.norm(mine) / max(np.linalg.norm(summed), 1e-9))
             base, _ = np.linalg.qr(product)

@@ -29,3 +29,17 @@ def test_items_of_one_word(spark):
     items = spark.createDataFrame([(7, "Paris"), (8, "No, no")], "item_id long, text string")
     found = leaks.with_leaks(docs, "text", items, "item_id", "text").collect()
     assert {row.doc_id: [leak.item for leak in row.leaks] for row in found} == {1: [7], 2: [7], 3: [], 4: [8], 5: [], 6: []}
+
+
+def test_leak_directions_come_from_all_documents(spark, monkeypatch):
+    """The latent space is summed up over every document with a text, however many there are."""
+    seen, whole = [], leaks._sum_matrices
+
+    def watched(texts, *rest):
+        seen.append(texts.count())
+        return whole(texts, *rest)
+
+    monkeypatch.setattr(leaks, "_sum_matrices", watched)
+    docs = spark.range(5000).select(F.concat_ws(" ", F.lit("which river runs past town"), "id").alias("text"))
+    leaks.fit(docs, "text", [(1, "which river runs past town 17")])
+    assert seen and set(seen) == {5000}
