@@ -128,7 +128,7 @@ def retrain_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_and_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refiner and learner chained: the standardised model trained on the training feed the refiner publishes."""
     feed = refiner.filter_labels(spark, data_dir)
-    pts = _points_from_rows(feed)
+    pts = written(_points_from_rows(feed), "points")
     scaler = learner.scaler_of(pts)
     scan = learner.online_scan(pts, scaler)
     trained = scan.where(F.col("n") > 0)
