@@ -170,5 +170,6 @@ def strict_refiner(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The failed batches and their ids are reported in the table ``failed_batches`` in this run's folder.
     """
-    archive, failed = refine.strict(visits(spark, data_dir), run_folder(spark, "strict_refiner"))
+    grouped = written(visits(spark, data_dir), "visits")
+    archive, failed = refine.strict(grouped, run_folder(spark, "strict_refiner"))
     return refine.gate(archive, archive).join(failed, "batch_id", "left_anti").select(*refine.REFINED_COLUMNS)
