@@ -25,6 +25,7 @@ COMMON = 0.05  # words of more documents than this say little and are left to th
 KEPT_TERMS = 6  # but every item keeps this many
 GROUP_ITEMS = 256
 MOST_ITEMS = 20_000
+MOST_PAIRS = 4_000_000  # of terms, held in memory by a task
 
 
 class Model(NamedTuple):
@@ -67,28 +68,66 @@ def passages(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 def project(owner: np.ndarray, term: np.ndarray, weights: np.ndarray, space: np.ndarray) -> np.ndarray:
     """Unit vectors of passages; ``owner`` counts passages from 0 in ascending order."""
     first = np.flatnonzero(np.diff(owner, prepend=-1))
-    out = np.add.reduceat(space[term] * weights[term, None], first, axis=0) if len(first) else space[:0]
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    size = np.diff(first, append=len(owner))
+    order, rows = np.argsort(-size, kind="stable"), space * weights[:, None]
+    out = np.zeros((len(first), space.shape[1]), rows.dtype)
+    for step in range(size.max(initial=0)):  # the next term of all passages that have one
+        longer = first[order[:np.count_nonzero(size > step)]]
+        out[:len(longer)] += rows[term[longer + step]]
+    out /= np.maximum(np.sqrt(np.einsum("ij,ij->i", out, out))[:, None], 1e-9)
+    return out[np.argsort(order)]
+
+
+def _term_pairs(words: Words, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """U, where U + U' is A'A for the TF-IDF rows A of these texts' passages: places in ascending order, and values."""
+    first, _, term = passages(words, terms)
+    _, owner = np.unique(first, return_inverse=True)
+    held, times = np.unique(owner * len(terms) + term, return_counts=True)
+    owner, term = np.divmod(held, len(terms))
+    size = np.sqrt(np.bincount(owner, times * weights[term] ** 2))
+    value = times * weights[term] / size[owner]
+    place = np.arange(len(term))
+    partners = np.cumsum(np.bincount(owner))[owner] - place  # the term itself and those after it in the passage
+    one = np.repeat(place, partners)
+    other = one + np.arange(len(one)) - np.repeat(np.cumsum(partners) - partners, partners)
+    return _added([(term[one] * len(terms) + term[other], value[one] * value[other] * np.where(one == other, 0.5, 1.0))])
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    places, at = np.unique(np.concatenate([places for places, _ in parts]), return_inverse=True)
+    return places, np.bincount(at, np.concatenate([values for _, values in parts]), len(places))
+
+
+def _add_product(total: np.ndarray, places: np.ndarray, values: np.ndarray, base: np.ndarray, rows: int) -> None:
+    """Add (U + U')·base to ``total``, some rows of U at a time."""
+    for begin in range(0, len(base), rows):
+        low, high = np.searchsorted(places, [begin * len(base), (begin + rows) * len(base)])
+        if low < high:
+            block = np.zeros((min(rows, len(base) - begin), len(base)), np.float32)
+            block.ravel()[places[low:high] - begin * len(base)] = values[low:high]
+            total[begin:begin + rows] += block @ base
+            total += block.T @ base[begin:begin + rows]
 
 
 def _sum_matrices(texts: DataFrame, terms: np.ndarray, weights: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """A'A·base for the TF-IDF rows A of all passages of ``texts``. Partitions send one matrix each, cut in rows."""
+    """A'A·base for the TF-IDF rows A of all passages of ``texts``. Partitions send one matrix each, cut in rows.
+
+    Passages hold few of the terms, so a partition adds up pairs of terms and multiplies them by ``base`` only once, or
+    whenever there are ``MOST_PAIRS``.
+    """
     rows, width = 512, base.shape[1]
 
     def part(batches):
-        total = np.zeros(base.shape, np.float32)
+        total, pairs, waiting = np.zeros(base.shape, np.float32), [], 0
         for batch in batches:
             for piece in slices(batch, "text", 1 << 18):
-                first, _, term = passages(word_hashes(piece.column("text")), terms)
-                _, owner = np.unique(first, return_inverse=True)
-                if len(owner):
-                    size = np.sqrt(np.bincount(owner, weights[term] ** 2))
-                    value = (weights[term] / size[owner]).astype(np.float32)[:, None]
-                    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-                    rotated = np.add.reduceat(base[term] * value, cuts, axis=0)
-                    order = np.argsort(term, kind="stable")
-                    new = np.flatnonzero(np.diff(term[order], prepend=-1))
-                    total[term[order[new]]] += np.add.reduceat(rotated[owner[order]] * value[order], new, axis=0)
+                pairs.append(_term_pairs(word_hashes(piece.column("text")), terms, weights))
+                waiting += len(pairs[-1][0])
+                if waiting > MOST_PAIRS:
+                    _add_product(total, *_added(pairs), base, rows)
+                    pairs, waiting = [], 0
+        if pairs:
+            _add_product(total, *_added(pairs), base, rows)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(0, len(total), rows)),
              pa.array([total[i:i + rows].tobytes() for i in range(0, len(total), rows)], pa.binary())], ["row", "part"])

@@ -1,8 +1,11 @@
 """Special cases of language identification, mixing and leak search. All texts are made up for the tests."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from delayflow.llm import languages, leaks, mixing
+from delayflow.llm.textarrays import word_hashes
 
 
 def test_texts_without_letters_have_no_language(spark):
@@ -43,3 +46,16 @@ def test_leak_directions_come_from_all_documents(spark, monkeypatch):
     docs = spark.range(5000).select(F.concat_ws(" ", F.lit("which river runs past town"), "id").alias("text"))
     leaks.fit(docs, "text", [(1, "which river runs past town 17")])
     assert seen and set(seen) == {5000}
+
+
+def test_passages_are_summed_up_by_pairs_of_terms(spark, monkeypatch):
+    """The sum over passages is that of their whole TF-IDF rows, also when pairs are multiplied in several parts."""
+    monkeypatch.setattr(leaks, "MOST_PAIRS", 5)
+    texts = ["red sun over red hills", "blue hills", None, "sun and moon", " ".join(["sun red"] * 20 + ["moon hills"] * 30)]
+    terms = np.unique(word_hashes(pa.array(["red sun hills moon"])).hashes)
+    weights, base = np.array([1.0, 2.0, 0.5, 3.0]), np.arange(8, dtype=np.float32).reshape(4, 2)
+    first, _, term = leaks.passages(word_hashes(pa.array(texts)), terms)
+    times = np.array([np.bincount(term[first == begin], minlength=4) for begin in np.unique(first)])
+    rows = times * weights / np.sqrt(times @ weights ** 2)[:, None]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").where("text is not null")
+    assert np.allclose(leaks._sum_matrices(docs, terms, weights, base), rows.T @ (rows @ base), rtol=1e-5)
