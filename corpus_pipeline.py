@@ -18,7 +18,8 @@ SHARDS = 16
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents in no known language go."""
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet").where(~languages.held_out("doc_id"))
-    found = languages.predict(languages.learn_profiles(labelled, "text", "lang"))
+    # Spark would work out a deterministic function twice, for the column and for the filter.
+    found = languages.predict(languages.learn_profiles(labelled, "text", "lang")).asNondeterministic()
     return docs.withColumn("lang", found("text")["lang"]).where(F.col("lang") != languages.UNKNOWN)
 
 

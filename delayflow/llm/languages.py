@@ -17,7 +17,7 @@ from delayflow.llm.textarrays import slices
 UNKNOWN = "und"
 PROFILE_SIZE = 300
 DOCUMENTS_PER_LANGUAGE = 4000
-GRAM_SLICE_BYTES = 1 << 19  # a character takes part in three n-grams of eight bytes
+GRAM_SLICE_BYTES = 1 << 17  # a character takes part in three n-grams of eight bytes
 
 
 def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
